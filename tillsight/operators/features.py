@@ -51,25 +51,32 @@ def rfm_aggregate(clean: DataFrame, group: list[str] | None = None) -> DataFrame
     )
 
 
-def gap_moments(clean: DataFrame) -> tuple[int, int, int]:
-    """Count, sum and sum of squares of all gaps between consecutive purchases.
+def customer_gap_squares(clean: DataFrame) -> DataFrame:
+    """Per customer, the sum of squared gaps between consecutive purchase days.
 
-    A (customer, day) holding n rows contributes n - 1 zero gaps plus, unless
-    it is the customer's first day, one gap to the previous day.
+    Same-day repeats add zero gaps, so only the (customer, day) table is
+    needed; its size per customer is bounded by the date range. Together
+    with ``frequency - 1`` (the gap count) and ``customer_lifetime`` (the
+    gap sum, by telescoping) this gives every gap moment.
     """
-    days = clean.groupBy("customer_id", "purchase_date").agg(F.count(F.lit(1)).alias("n"))
+    days = clean.groupBy("customer_id", "purchase_date").agg(F.count(F.lit(1)).alias("_n"))
     prev = F.lag("purchase_date").over(Window.partitionBy("customer_id").orderBy("purchase_date"))
-    gap = F.datediff(F.col("purchase_date"), F.col("prev"))
-    row = (
-        days.withColumn("prev", prev)
-        .agg(
-            (F.sum(F.col("n") - 1) + F.count("prev")).alias("count"),
-            F.coalesce(F.sum(gap.cast("long")), F.lit(0)).alias("s1"),
-            F.coalesce(F.sum((gap * gap).cast("long")), F.lit(0)).alias("s2"),
-        )
-        .first()
+    gap = F.datediff(F.col("purchase_date"), F.col("_prev")).cast("long")
+    return (
+        days.withColumn("_prev", prev)
+        .groupBy("customer_id")
+        .agg(F.coalesce(F.sum(gap * gap), F.lit(0)).cast("long").alias("gap_squares"))
     )
-    return int(row["count"] or 0), int(row["s1"]), int(row["s2"])
+
+
+def gap_moments(moments: DataFrame) -> tuple[int, int, int]:
+    """Global gap count, sum and sum of squares from a per-customer table."""
+    row = moments.agg(
+        F.sum(F.col("frequency") - 1).alias("count"),
+        F.sum(F.col("customer_lifetime").cast("long")).alias("s1"),
+        F.sum("gap_squares").alias("s2"),
+    ).first()
+    return int(row["count"] or 0), int(row["s1"] or 0), int(row["s2"] or 0)
 
 
 def sample_std(count: int, s1: int, s2: int) -> float:
@@ -80,11 +87,18 @@ def sample_std(count: int, s1: int, s2: int) -> float:
     return math.sqrt(max(numerator, 0) / (count * (count - 1)))
 
 
+def features_with_moments(clean: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customer features plus ``gap_squares``, without the global spread."""
+    return derived_features(rfm_aggregate(clean), as_of).join(customer_gap_squares(clean), "customer_id")
+
+
+def with_gap_spread(features: DataFrame) -> DataFrame:
+    """Add ``purchase_std_days``: sample std of all gaps, same on every row."""
+    std = sample_std(*gap_moments(features))
+    return features.withColumn("purchase_std_days", F.lit(std))
+
+
 def customer_features(clean: DataFrame, as_of: dt.date) -> DataFrame:
     """The clustering input table: one row per customer, no null feature."""
-    std = sample_std(*gap_moments(clean))
-    return (
-        derived_features(rfm_aggregate(clean), as_of)
-        .withColumn("purchase_std_days", F.lit(std))
-        .select(*FEATURE_COLUMNS)
-    )
+    moments = features_with_moments(clean, as_of).persist()
+    return with_gap_spread(moments).select(*FEATURE_COLUMNS)
