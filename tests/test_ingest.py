@@ -132,3 +132,20 @@ def test_hot_day_split_keeps_numbering(spark):
     assert sorted(split.collect()) == sorted(plain.collect())
     hot = plain.join(raw.select("txn_id", "customer_id"), "txn_id").where(F.col("customer_id") == "CUST-00000")
     assert sorted(r[0] for r in hot.select("purchase_number").collect()) == list(range(1, 400))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ingest.feed_file_quality, ingest.FEED_FILE_QUALITY_SQL),
+        (ingest.redelivery_report, ingest.REDELIVERY_REPORT_SQL),
+        (ingest.late_arrival_report, ingest.LATE_ARRIVAL_REPORT_SQL),
+        (ingest.uplift_impact_by_month, ingest.UPLIFT_IMPACT_BY_MONTH_SQL),
+        (ingest.temporal_split, ingest.TEMPORAL_SPLIT_SQL),
+    ],
+    ids=["feed_file_quality", "redelivery_report", "late_arrival_report", "uplift_impact_by_month", "temporal_split"],
+)
+def test_feed_reports_match_sql(spark, odd_dir, job, sql):
+    got = job(spark, odd_dir)
+    rounded = lambda rows: [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
+    assert rounded(spark_rows(got)) == rounded(duck_rows(duck(odd_dir), sql, got.columns))

@@ -192,3 +192,20 @@ per_customer AS (
 SELECT *, coalesce((SELECT stddev_samp(days_since_last_purchase) FROM clean), 0.0) AS purchase_std_days
 FROM per_customer
 """
+
+# DuckDB statement of the training-window features: gaps are recomputed
+# inside the window before their spread is taken.
+TRAIN_WINDOW_FEATURES_SQL = f"""
+WITH {_clean_cte()},
+train AS (SELECT * FROM clean WHERE transaction_month < '2024-07'),
+gaps AS (SELECT purchase_date - lag(purchase_date) OVER (PARTITION BY customer_id ORDER BY purchase_date, txn_id) AS g FROM train),
+per_customer AS (
+  SELECT customer_id, CAST(sum(total_spend) AS DECIMAL(38, 2)) AS monetary, CAST(count(*) AS BIGINT) AS frequency,
+         CAST(DATE '2024-06-30' - max(purchase_date) AS INTEGER) AS recency,
+         CAST(max(purchase_date) - min(purchase_date) AS INTEGER) AS customer_lifetime,
+         CASE WHEN count(*) > 1 THEN CAST(max(purchase_date) - min(purchase_date) AS DOUBLE) / (count(*) - 1) ELSE 0.0 END
+           AS avg_purchase_interval
+  FROM train GROUP BY customer_id
+)
+SELECT *, coalesce((SELECT stddev_samp(g) FROM gaps), 0.0) AS purchase_std_days FROM per_customer
+"""

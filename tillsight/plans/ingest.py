@@ -114,7 +114,7 @@ class QualityGateError(RuntimeError):
     """Raised when the raw feed breaks a quality rule."""
 
 
-def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def quality_report(raw: DataFrame, settings: Settings = DEFAULT, row_columns: list[str] | None = None) -> DataFrame:
     """Violations per rule over the raw feed, in one pass.
 
     Grouping by the whole row gives the duplicate count, and the partial
@@ -127,7 +127,7 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "units_range": P.units_bad(rules),
         "date_range": P.date_bad(rules),
     }
-    grouped = raw.groupBy(*ops.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = raw.groupBy(*(row_columns or ops.RAW_COLUMNS)).agg(F.count(F.lit(1)).alias("_copies"))
     totals = grouped.agg(
         (F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows"),
         *[F.sum(F.when(flag, F.col("_copies")).otherwise(0)).alias(name) for name, flag in flags.items()],
@@ -336,3 +336,54 @@ WITH ranked AS (
 )
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+# DuckDB statement of the committed clean table's columns.
+PURCHASE_INGEST_SQL = f"""
+SELECT txn_id, customer_id, purchase_date, product, region, units, unit_price, day_of_week, is_holiday,
+       transaction_month, total_spend, purchase_number, days_since_last_purchase
+FROM ({CLEAN_PURCHASES_SQL})
+"""
+
+# DuckDB statement of the train/test labels.
+TEMPORAL_SPLIT_SQL = f"""
+SELECT txn_id, transaction_month, CASE WHEN transaction_month < '2024-07' THEN 'train' ELSE 'test' END AS split
+FROM ({CLEAN_PURCHASES_SQL})
+"""
+
+_VALIDITY_BROKEN = """(customer_id IS NULL OR trim(customer_id) = '' OR product IS NULL OR trim(product) = ''
+   OR region IS NULL OR trim(region) = ''
+   OR purchase_date IS NULL OR purchase_date NOT BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+   OR units IS NULL OR units NOT BETWEEN 1 AND 50 OR unit_price IS NULL OR unit_price NOT BETWEEN 10 AND 5000)"""
+
+# DuckDB statement of the per-file validity report over raw ``purchases``.
+FEED_FILE_QUALITY_SQL = f"""
+SELECT batch_file, CAST(count(*) AS BIGINT) AS rows, CAST(count_if({_VALIDITY_BROKEN}) AS BIGINT) AS invalid_rows,
+       CAST(count_if({_VALIDITY_BROKEN}) AS DOUBLE) / count(*) AS invalid_share
+FROM purchases GROUP BY batch_file
+"""
+
+# DuckDB statement of the re-delivery report over raw ``purchases``.
+REDELIVERY_REPORT_SQL = """
+SELECT txn_id, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT (customer_id, purchase_date, product, region, units, unit_price)) AS BIGINT) AS versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       CAST(count(DISTINCT batch_file) AS BIGINT) AS files
+FROM purchases GROUP BY txn_id HAVING count(*) > 1
+"""
+
+# DuckDB statement of the arrival-delay report.
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (SELECT transaction_month, CAST(CAST(ingested_at AS DATE) - purchase_date AS INTEGER) AS delay_days
+           FROM ({CLEAN_PURCHASES_SQL}))
+SELECT transaction_month, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(delay_days > 2) AS BIGINT) AS late_rows,
+       max(delay_days) AS max_delay_days, CAST(quantile_disc(delay_days, 0.99) AS INTEGER) AS p99_delay_days
+FROM d GROUP BY transaction_month
+"""
+
+# DuckDB statement of the uplift report.
+UPLIFT_IMPACT_BY_MONTH_SQL = f"""
+SELECT transaction_month, CAST(sum(raw_units) AS BIGINT) AS raw_units, CAST(sum(units) AS BIGINT) AS adjusted_units,
+       CAST(sum(units) AS DOUBLE) / sum(raw_units) AS ratio,
+       CAST(count_if(unclipped_units < 1 OR unclipped_units > 50) AS BIGINT) AS clipped_rows
+FROM ({CLEAN_PURCHASES_SQL}) GROUP BY transaction_month
+"""

@@ -262,3 +262,19 @@ SCORED_SCHEMA = T.StructType(
         T.StructField("cluster", T.IntegerType()),
     ]
 )
+
+
+def _feature_value(name: str) -> str:
+    i = f"list_position(m.feature_names, '{name}')"
+    return f"c.center[{i}] * m.feature_stds[{i}] + m.feature_means[{i}]"
+
+
+# DuckDB statement of the latest model's centroids in original units.
+CENTROIDS_ORIGINAL_UNITS_SQL = f"""
+WITH m AS (SELECT * FROM segment_models ORDER BY trained_at DESC, model_id DESC LIMIT 1),
+c AS (SELECT DISTINCT model_id, cluster, center FROM segment_centroids WHERE model_id = (SELECT model_id FROM m))
+SELECT c.cluster, {_feature_value('Recency')} AS recency, {_feature_value('Frequency')} AS frequency,
+       {_feature_value('Monetary')} AS monetary, {_feature_value('Customer_Lifetime')} AS customer_lifetime,
+       {_feature_value('Avg_Purchase_Interval')} AS avg_purchase_interval
+FROM c, m
+"""
