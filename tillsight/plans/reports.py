@@ -41,7 +41,7 @@ def product_monthly_sales(spark: SparkSession, data_dir: str, settings: Settings
         F.count(F.lit(1)).alias("purchases"),
         F.sum(F.col("units").cast("long")).alias("units"),
         F.sum("total_spend").cast("decimal(38,2)").alias("spend"),
-        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"),
+        (F.sum("unit_price").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_unit_price"),
     )
 
 
@@ -279,7 +279,7 @@ FROM clean GROUP BY ALL
 PRODUCT_MONTHLY_SALES_SQL = f"""
 WITH {_clean_cte()}
 SELECT transaction_month, product, CAST(count(*) AS BIGINT) AS purchases, CAST(sum(units) AS BIGINT) AS units,
-       CAST(sum(total_spend) AS DECIMAL(38, 2)) AS spend, avg(CAST(unit_price AS DOUBLE)) AS avg_unit_price
+       CAST(sum(total_spend) AS DECIMAL(38, 2)) AS spend, CAST(sum(unit_price) AS DOUBLE) / count(*) AS avg_unit_price
 FROM clean GROUP BY ALL
 """
 
