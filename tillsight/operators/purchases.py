@@ -1,13 +1,13 @@
 """Purchase feed operators: keep the latest version, validate, enrich.
 
-``latest_versions`` resolves re-deliveries with one hash aggregation on
-``txn_id``: the map side keeps the best version of every sale it sees, so a
-sale delivered millions of times still ships one row per map task.
+``latest_versions`` resolves re-deliveries with a per-sale top-1: the map
+side keeps the best version of every sale it sees, so a sale delivered
+millions of times still ships one row per map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import IngestRules, UnitAdjustment
@@ -45,12 +45,14 @@ CLEAN_COLUMNS = (
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: latest ``ingested_at``, then greatest ``batch_file``.
 
-    Remaining ties are broken by the greatest content, so the choice is
-    repeatable whatever the partitioning.
+    Remaining ties are broken by the greatest content (nulls lowest), so the
+    choice is repeatable whatever the partitioning. The ``row_number() = 1``
+    filter plans a map-side group limit before the shuffle, so each task
+    ships at most one version of a sale however many copies it holds.
     """
-    rest = [c for c in RAW_COLUMNS if c not in ("txn_id", "ingested_at", "batch_file")]
-    best = F.max(F.struct("ingested_at", "batch_file", *rest)).alias("_v")
-    return raw.groupBy("txn_id").agg(best).select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS[1:]])
+    order = ["ingested_at", "batch_file"] + [c for c in RAW_COLUMNS if c not in ("txn_id", "ingested_at", "batch_file")]
+    w = Window.partitionBy("txn_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*RAW_COLUMNS)
 
 
 def with_reason(versions: DataFrame, rules: IngestRules) -> DataFrame:

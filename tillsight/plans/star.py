@@ -19,6 +19,8 @@ from tillsight.operators import ranking
 from tillsight.operators import segments as seg
 from tillsight.plans.features import clean_features
 from tillsight.operators.features import customer_features
+from tillsight.operators.purchases import CLEAN_COLUMNS
+from tillsight.operators.sequence import purchase_sequence
 from tillsight.plans.ingest import enriched_purchases, load_clean
 from tillsight.plans.segments import (
     assign_features,
@@ -176,8 +178,9 @@ def assemble_fact(clean: DataFrame, customers: DataFrame, products: DataFrame, r
 
 def star_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """All star schema tables as lazy DataFrames sharing one clean table."""
-    clean = load_clean(spark, data_dir, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    features = customer_features(enriched_purchases(read_purchases(spark, data_dir), settings), settings.dates.as_of)
+    rows = enriched_purchases(read_purchases(spark, data_dir), settings).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = purchase_sequence(rows, settings.sequence).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    features = customer_features(rows, settings.dates.as_of)
     model = load_latest_model(spark, data_dir)
     customers, profiles = customer_dim(spark, features, model, settings)
     customers = customers.persist(StorageLevel.MEMORY_AND_DISK)
