@@ -85,3 +85,16 @@ def test_star_schema_consistency(spark, small_dir):
     assert [r["txn_id"] for r in preview] == [r["txn_id"] for r in first]
     counts = {r["table_name"]: r["row_count"] for r in star.bi_table_export(spark, small_dir).collect()}
     assert counts["Transactions"] == kept and counts["Customer_Segments"] == len(dim)
+
+
+def test_many_edges_match_single_column_edges(spark, monkeypatch):
+    df = spark.range(0, 2000).select(
+        ((F.col("id") * 13) % 97).alias("a"), ((F.col("id") * 7919) % 1999).cast("double").alias("b")
+    )
+    many = ranking.exact_quantile_edges_many(df, ["a", "b"])
+    assert many["a"] == ranking.exact_quantile_edges(df, "a")
+    assert many["b"] == ranking.exact_quantile_edges(df, "b")
+    expected = np.quantile(np.array([(i * 7919) % 1999 for i in range(2000)], dtype=float), ranking.DECILES)
+    assert many["b"] == pytest.approx(expected.tolist())
+    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 10)
+    assert ranking.exact_quantile_edges_many(df, ["a", "b"]) == many

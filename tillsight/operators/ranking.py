@@ -103,12 +103,67 @@ def exact_quantile_edges(df: DataFrame, column: str, probs: list[float] = DECILE
     return [_interpolate(stats[lo], stats[hi], t) for lo, hi, t in plan]
 
 
+def exact_quantile_edges_many(df: DataFrame, columns: list[str], probs: list[float] = DECILES) -> dict[str, list[float] | None]:
+    """Exact interpolated quantiles of several columns with few jobs.
+
+    One pass builds a (column, value) histogram. Columns with few distinct
+    values (the check bounds what is collected) get their order statistics
+    from the histogram on the driver; the others are globally positioned.
+    """
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("v")) for c in columns])
+    ).alias("_e")
+    hist = (
+        df.select(cells)
+        .select("_e.*")
+        .where(F.col("v").isNotNull())
+        .groupBy("_c", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist()
+    )
+    sizes = {r["_c"]: (r["distinct"], r["total"]) for r in hist.groupBy("_c").agg(
+        F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).collect()}
+    small = [c for c in columns if c in sizes and sizes[c][0] <= SMALL_TABLE_ROWS]
+    by_column: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
+    if small:
+        for row in hist.where(F.col("_c").isin(small)).collect():
+            by_column[row["_c"]].append((row["v"], row["n"]))
+    hist.unpersist()
+    out: dict[str, list[float] | None] = {}
+    for c in columns:
+        if c not in sizes:
+            out[c] = None
+            continue
+        n = int(sizes[c][1])
+        plan = quantile_positions(n, probs)
+        wanted = sorted({p for lo, hi, _ in plan for p in (lo, hi)})
+        if c in by_column:
+            stats, seen, i = {}, 0, 0
+            for value, count in sorted(by_column[c]):
+                seen += count
+                while i < len(wanted) and wanted[i] < seen:
+                    stats[wanted[i]] = value
+                    i += 1
+        else:
+            stats = order_statistics(df, c, set(wanted))
+        out[c] = [_interpolate(stats[lo], stats[hi], t) for lo, hi, t in plan]
+    return out
+
+
 def approx_quantile_edges(df: DataFrame, column: str, probs: list[float] = DECILES, accuracy: int = 10_000) -> list[float] | None:
     """Approximate quantiles; rank error at most ``n / accuracy``."""
     row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q")).first()
     return list(row["q"]) if row["q"] is not None else None
 
 
+def approx_quantile_edges_many(
+    df: DataFrame, columns: list[str], probs: list[float] = DECILES, accuracy: int = 10_000
+) -> dict[str, list[float] | None]:
+    """Approximate quantiles of several columns in one aggregate."""
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]).first()
+    return {c: (list(row[c]) if row[c] is not None else None) for c in columns}
+
+
 def bin_label(value: Column, edges: list[float] | None) -> Column:
     """Zero-based bin of right-closed bins over distinct edges; minimum in bin 0.
 

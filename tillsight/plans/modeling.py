@@ -107,9 +107,17 @@ def labelled(z: DataFrame, centers: np.ndarray, name: str = "cluster") -> DataFr
     return z.withColumn(name, seg.nearest_cluster(points, {i: tuple(c) for i, c in enumerate(centers)}))
 
 
+def cached_or_fitted(spark: SparkSession, data_dir: str, settings: Settings, k: int) -> Sweep:
+    """A model-selection sweep already fitted in this session, or fits for ``k`` alone."""
+    full = (id(spark), data_dir, settings, tuple(all_ks(settings)))
+    if full in _SWEEPS:
+        return _SWEEPS[full]
+    return model_sweep(spark, data_dir, settings, [k])
+
+
 def kmeans_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Label every customer with the best of ten k-means++ restarts at k."""
-    sweep = model_sweep(spark, data_dir, settings, all_ks(settings))
+    sweep = cached_or_fitted(spark, data_dir, settings, settings.kmeans.k)
     best = sweep.result.best(settings.kmeans.k)
     return labelled(sweep.z, best.centers).select("customer_id", F.col("cluster").cast("int"))
 

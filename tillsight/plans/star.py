@@ -73,18 +73,18 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_DIMENSION_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def decile_columns(features: DataFrame, edges_of) -> list:
-    out = []
-    for name in ("recency", "frequency", "monetary"):
-        edges = edges_of(features, name)
-        out.append(ranking.bin_label(F.col(name), edges).alias(f"{name}_decile"))
-    return out
+RFM_COLUMNS = ("recency", "frequency", "monetary")
 
 
 def with_deciles(features: DataFrame, approximate: bool = False) -> DataFrame:
     """Add the three RFM deciles computed from exact (or approximate) edges."""
-    edges_of = ranking.approx_quantile_edges if approximate else ranking.exact_quantile_edges
-    return features.select("*", *decile_columns(features, edges_of))
+    if approximate:
+        edges = ranking.approx_quantile_edges_many(features, list(RFM_COLUMNS))
+    else:
+        edges = ranking.exact_quantile_edges_many(features, list(RFM_COLUMNS))
+    return features.select(
+        "*", *[ranking.bin_label(F.col(name), edges[name]).alias(f"{name}_decile") for name in RFM_COLUMNS]
+    )
 
 
 def rfm_deciles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
