@@ -126,3 +126,29 @@ def test_training_window_and_centroid_sql(spark, small_dir):
     assert rounded(spark_rows(train, cols)) == rounded(duck_rows(con, feature_jobs.TRAIN_WINDOW_FEATURES_SQL, cols))
     cents = segments.cluster_centroids_original_units(spark, small_dir)
     assert rounded(spark_rows(cents)) == rounded(duck_rows(con, segments.CENTROIDS_ORIGINAL_UNITS_SQL, cents.columns))
+
+
+def numpy_kmeans_pp(x, k, rng, iters=300):
+    """Independent k-means++ start and Lloyd rounds, for comparison."""
+    centers = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d2 = ((x[:, None, :] - np.array(centers)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        centers.append(x[rng.choice(len(x), p=d2 / d2.sum())])
+    c = np.array(centers)
+    for _ in range(iters):
+        y = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[y == j].mean(axis=0) if (y == j).any() else c[j] for j in range(k)])
+        if np.array_equal(new, c):
+            break
+        c = new
+    return float(((x - c[y]) ** 2).sum())
+
+
+def test_wcss_close_to_independent_restarts(spark, small_dir):
+    z, _ = modeling.scaled_customers(spark, small_dir, modeling.DEFAULT)
+    x = z.toPandas()[list(FEATURES)].to_numpy()
+    sweep = modeling.model_sweep(spark, small_dir, modeling.DEFAULT, modeling.all_ks(modeling.DEFAULT))
+    rng = np.random.default_rng(7)
+    for k in (3, 4, 6):
+        reference = min(numpy_kmeans_pp(x, k, rng) for _ in range(10))
+        assert sweep.result.best(k).cost <= reference * 1.02
