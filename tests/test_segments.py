@@ -119,3 +119,19 @@ def test_drift_and_stability_shares(spark, mid_dir):
     assert all(0 <= r["repurchase_rate"] <= 1 for r in hold)
     top = jobs.top_customers_by_monetary(spark, mid_dir).collect()
     assert max(r["rank"] for r in top) <= 10
+
+
+def test_assignment_and_scoring_match_sql(spark, odd_dir):
+    from conftest import duck, duck_rows, spark_rows
+
+    con = duck(odd_dir)
+    got = jobs.customer_segment_assignment(spark, odd_dir)
+    cols = ["customer_id", "model_id", "cluster", "monetary"]
+    assert spark_rows(got, cols) == duck_rows(con, jobs.ASSIGNMENT_SQL, cols)
+    scored = jobs.segment_scoring(spark, odd_dir)
+    assert spark_rows(scored) == duck_rows(con, jobs.SCORING_SQL, scored.columns)
+    top = jobs.top_customers_by_monetary(spark, odd_dir)
+    assert spark_rows(top) == duck_rows(con, jobs.TOP_CUSTOMERS_SQL, top.columns)
+    th = jobs.centroid_thresholds(spark, odd_dir)
+    want = duck_rows(con, jobs.CENTROID_THRESHOLDS_SQL, th.columns)
+    assert [tuple(pytest.approx(v) for v in r) for r in want] == spark_rows(th)

@@ -181,28 +181,30 @@ def feed_file_quality(spark: SparkSession, data_dir: str, settings: Settings = D
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales delivered more than once and how many distinct versions they carry.
 
-    Two partial aggregations: first per (sale, content) to find versions,
-    then per sale; neither moves more than one row per group per map task.
+    Deliveries, distinct contents and distinct files are three partially
+    aggregated counts per sale, joined at one row per sale, so a sale
+    delivered millions of times never gathers its copies in one task.
     """
     raw = read_purchases(spark, data_dir)
     content = ["customer_id", "purchase_date", "product", "region", "units", "unit_price"]
-    per_version = raw.groupBy("txn_id", *content).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("ingested_at").alias("_first"),
-        F.max("ingested_at").alias("_last"),
-        F.collect_set("batch_file").alias("_files"),
-    )
-    return (
-        per_version.groupBy("txn_id")
+    deliveries = (
+        raw.groupBy("txn_id")
         .agg(
-            F.sum("_rows").alias("deliveries"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min("_first").alias("first_ingested_at"),
-            F.max("_last").alias("last_ingested_at"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("long").alias("files"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
         )
         .where(F.col("deliveries") > 1)
     )
+    versions = raw.groupBy("txn_id", *content).agg(F.count(F.lit(1)).alias("_n")).groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+    files = raw.groupBy("txn_id", "batch_file").agg(F.count(F.lit(1)).alias("_n")).groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("files")
+    )
+    return deliveries.join(versions, "txn_id").join(files, "txn_id").select(
+        "txn_id", "deliveries", "versions", "first_ingested_at", "last_ingested_at", "files"
+    )
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, late_after_days: int = 2) -> DataFrame:

@@ -278,3 +278,66 @@ SELECT c.cluster, {_feature_value('Recency')} AS recency, {_feature_value('Frequ
        {_feature_value('Avg_Purchase_Interval')} AS avg_purchase_interval
 FROM c, m
 """
+
+
+def _z_list(source: str) -> str:
+    """DuckDB list of a row's z-scores in the latest model's feature order."""
+    value = (
+        "CASE m.feature_names[i] WHEN 'Recency' THEN CAST({s}.recency AS DOUBLE) "
+        "WHEN 'Frequency' THEN CAST({s}.frequency AS DOUBLE) WHEN 'Monetary' THEN CAST({s}.monetary AS DOUBLE) "
+        "WHEN 'Customer_Lifetime' THEN CAST({s}.customer_lifetime AS DOUBLE) "
+        "WHEN 'Avg_Purchase_Interval' THEN CAST({s}.avg_purchase_interval AS DOUBLE) END"
+    ).format(s=source)
+    return (
+        f"list_transform(range(1, len(m.feature_names) + 1), lambda i: ({value} - m.feature_means[i]) / "
+        f"CASE WHEN m.feature_stds[i] = 0 THEN 1.0 ELSE m.feature_stds[i] END)"
+    )
+
+
+def _nearest_sql(rows_cte: str, key: str, carry: str) -> str:
+    return f"""
+WITH m AS (SELECT * FROM segment_models ORDER BY trained_at DESC, model_id DESC LIMIT 1),
+c AS (SELECT DISTINCT cluster, center FROM segment_centroids WHERE model_id = (SELECT model_id FROM m)),
+r AS ({rows_cte}),
+z AS (SELECT r.*, {_z_list('r')} AS zs FROM r, m),
+d AS (
+  SELECT z.*, c.cluster AS cl,
+         list_sum(list_transform(range(1, len(z.zs) + 1), lambda i: (z.zs[i] - c.center[i]) * (z.zs[i] - c.center[i]))) AS dist
+  FROM z, c
+),
+best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY dist, cl) = 1)
+SELECT {carry}, (SELECT model_id FROM m) AS model_id,
+       CAST(CASE WHEN list_has_any(list_transform(zs, lambda v: v IS NULL), [true]) THEN NULL ELSE cl END AS INTEGER) AS cluster
+FROM best
+"""
+
+
+def _features_sql() -> str:
+    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
+
+    return CUSTOMER_FEATURES_SQL
+
+
+# DuckDB statement of the latest model's assignment of every customer.
+ASSIGNMENT_SQL = _nearest_sql(
+    _features_sql(),
+    "customer_id",
+    "customer_id, recency, frequency, monetary, customer_lifetime, avg_purchase_interval",
+)
+
+# DuckDB statement of request scoring: retries collapse, null features give a null cluster.
+SCORING_SQL = _nearest_sql("SELECT DISTINCT * FROM scoring_requests", "request_id", "request_id, customer_id")
+
+# DuckDB statement of the ten highest-spending customers per segment.
+TOP_CUSTOMERS_SQL = f"""
+WITH a AS ({ASSIGNMENT_SQL})
+SELECT cluster, CAST(rank AS INTEGER) AS rank, customer_id, monetary FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY monetary DESC, customer_id) AS rank FROM a
+) WHERE rank <= 10
+"""
+
+# DuckDB statement of the strategy thresholds over the latest model's centroids.
+CENTROID_THRESHOLDS_SQL = f"""
+WITH c AS ({CENTROIDS_ORIGINAL_UNITS_SQL})
+SELECT quantile_cont(monetary, 0.75) AS monetary_p75, quantile_cont(frequency, 0.5) AS frequency_median FROM c
+"""
