@@ -61,3 +61,26 @@ def test_segment_reports_add_up(spark, small_dir):
     assert heat and all(r["customers"] <= r["purchases"] for r in heat)
     capita = reports.region_spend_per_capita(spark, small_dir).collect()
     assert {r["region"] for r in capita} <= {"harbor", "lakeside", "highlands", "valley", "coast", "tundra"}
+
+
+def test_segment_reports_match_sql(spark, small_dir):
+    from tillsight.plans import star
+
+    con = duck(small_dir)
+    for job, sql in [
+        (reports.decile_grid, reports.DECILE_GRID_SQL),
+        (reports.strategy_revenue_share, reports.STRATEGY_REVENUE_SHARE_SQL),
+        (reports.campaign_audiences, reports.CAMPAIGN_AUDIENCES_SQL),
+        (reports.region_spend_per_capita, reports.REGION_SPEND_PER_CAPITA_SQL),
+        (reports.monetary_by_region_cluster, reports.MONETARY_BY_REGION_CLUSTER_SQL),
+        (reports.product_mix_by_cluster, reports.PRODUCT_MIX_SQL),
+        (reports.segment_size_trend, reports.SEGMENT_SIZE_TREND_SQL),
+        (star.customer_dimension, star.CUSTOMER_DIMENSION_SQL),
+        (star.star_schema_publish, star.FACT_SQL),
+        (star.fact_preview, star.FACT_PREVIEW_SQL),
+        (star.bi_table_export, star.BI_EXPORT_SQL),
+    ]:
+        got = job(spark, small_dir)
+        assert _approx(spark_rows(got)) == _approx(duck_rows(con, sql, got.columns)), job.__name__
+    snaps = __import__("tillsight.plans.features", fromlist=["x"]).rfm_monthly_snapshots(spark, small_dir)
+    assert _approx(spark_rows(snaps)) == _approx(duck_rows(con, reports.RFM_MONTHLY_SNAPSHOTS_SQL, snaps.columns))

@@ -135,3 +135,20 @@ def test_assignment_and_scoring_match_sql(spark, odd_dir):
     th = jobs.centroid_thresholds(spark, odd_dir)
     want = duck_rows(con, jobs.CENTROID_THRESHOLDS_SQL, th.columns)
     assert [tuple(pytest.approx(v) for v in r) for r in want] == spark_rows(th)
+
+
+def test_profile_family_matches_sql(spark, small_dir):
+    from conftest import duck, duck_rows, spark_rows
+
+    con = duck(small_dir)
+    rounded = lambda rows: [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows]
+    for job, sql in [
+        (jobs.segment_profile_publish, jobs.SEGMENT_PROFILE_SQL),
+        (jobs.radar_table, jobs.RADAR_SQL),
+        (jobs.segment_report_lines, jobs.REPORT_LINES_SQL),
+        (jobs.holdout_repurchase_by_cluster, jobs.HOLDOUT_REPURCHASE_SQL),
+        (jobs.train_test_segment_stability, jobs.TRAIN_TEST_STABILITY_SQL),
+        (jobs.model_assignment_drift, jobs.MODEL_DRIFT_SQL),
+    ]:
+        got = job(spark, small_dir)
+        assert rounded(spark_rows(got)) == rounded(duck_rows(con, sql, got.columns)), job.__name__

@@ -64,3 +64,13 @@ def test_region_spend_closes_months(spark, small_dir):
     got = spend_stream.streaming_region_spend_watermarked(spark, small_dir)
     months = {r["transaction_month"] for r in got.collect()}
     assert months and max(months) < "2024-12"
+
+
+def test_streams_match_sql(spark, odd_dir):
+    from conftest import duck, duck_rows
+
+    con = duck(odd_dir)
+    got = monitor_stream.streaming_quality_monitor(spark, odd_dir)
+    assert spark_rows(got) == duck_rows(con, monitor_stream.QUALITY_MONITOR_SQL, got.columns)
+    scored = scoring_stream.scoring_stream(spark, odd_dir)
+    assert spark_rows(scored) == duck_rows(con, scoring_stream.SCORING_STREAM_SQL, scored.columns)

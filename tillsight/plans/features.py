@@ -209,3 +209,6 @@ per_customer AS (
 )
 SELECT *, coalesce((SELECT stddev_samp(g) FROM gaps), 0.0) AS purchase_std_days FROM per_customer
 """
+
+# The merged table must equal the full build, so its statement is the same.
+INCREMENTAL_MERGE_SQL = CUSTOMER_FEATURES_SQL

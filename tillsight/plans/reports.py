@@ -336,3 +336,84 @@ steps AS (SELECT CAST(n AS INTEGER) AS n FROM range(1, 11) t(n)),
 reached AS (SELECT s.n, CAST((SELECT count(*) FROM freq WHERE f >= s.n) AS BIGINT) AS customers FROM steps s)
 SELECT n, customers, CAST(customers AS DOUBLE) / lag(customers) OVER (ORDER BY n) AS conversion FROM reached
 """
+
+
+def _star():
+    from tillsight.plans import star
+
+    return star
+
+
+def _features_sql() -> str:
+    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
+
+    return CUSTOMER_FEATURES_SQL
+
+
+# DuckDB statements of the segment reports.
+DECILE_GRID_SQL = f"""
+WITH d AS ({_star().RFM_DECILES_SQL}), f AS ({_features_sql()})
+SELECT recency_decile, monetary_decile, CAST(count(*) AS BIGINT) AS customers, CAST(sum(monetary) AS DECIMAL(38, 2)) AS monetary
+FROM d JOIN f USING (customer_id) GROUP BY ALL
+"""
+
+STRATEGY_REVENUE_SHARE_SQL = f"""
+WITH cd AS ({_star().CUSTOMER_DIMENSION_SQL}), f AS ({_features_sql()}),
+g AS (SELECT targeting_strategy, count(*) AS customers, sum(monetary) AS monetary FROM cd JOIN f USING (customer_id) GROUP BY ALL)
+SELECT targeting_strategy, CAST(customers AS BIGINT) AS customers, CAST(monetary AS DECIMAL(38, 2)) AS monetary,
+       CAST(monetary AS DOUBLE) / CAST(sum(monetary) OVER () AS DOUBLE) AS revenue_share
+FROM g
+"""
+
+CAMPAIGN_AUDIENCES_SQL = f"""
+WITH cd AS ({_star().CUSTOMER_DIMENSION_SQL}), f AS ({_features_sql()})
+SELECT customer_id, targeting_strategy, cluster, recency, frequency, monetary FROM cd JOIN f USING (customer_id)
+"""
+
+REGION_SPEND_PER_CAPITA_SQL = f"""
+WITH {_clean_cte()}, rd AS ({_star().REGION_DIMENSION_SQL}),
+g AS (SELECT region, sum(total_spend) AS spend, count(DISTINCT customer_id) AS customers FROM clean GROUP BY region)
+SELECT rd.region, CAST(coalesce(g.spend, 0) AS DECIMAL(38, 2)) AS spend, CAST(coalesce(g.customers, 0) AS BIGINT) AS customers,
+       CAST(coalesce(g.spend, 0) AS DOUBLE) / rd.population AS spend_per_capita,
+       1000.0 * coalesce(g.customers, 0) / rd.population AS customers_per_1000,
+       CAST(coalesce(g.spend, 0) AS DOUBLE) / rd.population / rd.gdp_per_capita AS spend_to_gdp
+FROM rd LEFT JOIN g USING (region)
+"""
+
+MONETARY_BY_REGION_CLUSTER_SQL = f"""
+WITH f AS ({_star().FACT_SQL}), rd AS ({_star().REGION_DIMENSION_SQL})
+SELECT rd.region, f.cluster, CAST(sum(f.total_spend) AS DECIMAL(38, 2)) AS spend, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM f JOIN rd USING (region_id) GROUP BY ALL
+"""
+
+PRODUCT_MIX_SQL = f"""
+WITH {_clean_cte()}, a AS ({_star()._segments_sql().ASSIGNMENT_SQL}),
+g AS (SELECT a.cluster, c.product, sum(c.total_spend) AS spend, count(*) AS purchases
+      FROM clean c JOIN a USING (customer_id) GROUP BY ALL)
+SELECT cluster, product, CAST(spend AS DECIMAL(38, 2)) AS spend, CAST(purchases AS BIGINT) AS purchases,
+       CAST(spend AS DOUBLE) / CAST(sum(spend) OVER (PARTITION BY cluster) AS DOUBLE) AS spend_share
+FROM g
+"""
+
+RFM_MONTHLY_SNAPSHOTS_SQL = f"""
+WITH {_clean_cte()},
+ends AS (SELECT CAST(last_day(d) AS DATE) AS snapshot_date
+         FROM generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) AS t(d)),
+g AS (
+  SELECT e.snapshot_date, c.customer_id, CAST(sum(c.total_spend) AS DECIMAL(38, 2)) AS monetary, CAST(count(*) AS BIGINT) AS frequency,
+         CAST(e.snapshot_date - max(c.purchase_date) AS INTEGER) AS recency,
+         CAST(max(c.purchase_date) - min(c.purchase_date) AS INTEGER) AS customer_lifetime
+  FROM ends e JOIN clean c ON c.purchase_date <= e.snapshot_date GROUP BY e.snapshot_date, c.customer_id
+)
+SELECT *, CASE WHEN frequency > 1 THEN CAST(customer_lifetime AS DOUBLE) / (frequency - 1) ELSE 0.0 END AS avg_purchase_interval
+FROM g
+"""
+
+SEGMENT_SIZE_TREND_SQL = f"""
+WITH a AS ({_star()._segments_sql()._nearest_sql(RFM_MONTHLY_SNAPSHOTS_SQL, "snapshot_date, customer_id", "snapshot_date, customer_id")}),
+g AS (SELECT snapshot_date, cluster, count(*) AS customers FROM a GROUP BY ALL)
+SELECT snapshot_date, cluster, CAST(customers AS BIGINT) AS customers,
+       CAST(customers AS DOUBLE) / sum(customers) OVER (PARTITION BY snapshot_date) AS share
+FROM g
+"""

@@ -294,9 +294,9 @@ def _z_list(source: str) -> str:
     )
 
 
-def _nearest_sql(rows_cte: str, key: str, carry: str) -> str:
+def _nearest_sql(rows_cte: str, key: str, carry: str, model_rank: int = 0) -> str:
     return f"""
-WITH m AS (SELECT * FROM segment_models ORDER BY trained_at DESC, model_id DESC LIMIT 1),
+WITH m AS (SELECT * FROM segment_models ORDER BY trained_at DESC, model_id DESC LIMIT 1 OFFSET {model_rank}),
 c AS (SELECT DISTINCT cluster, center FROM segment_centroids WHERE model_id = (SELECT model_id FROM m)),
 r AS ({rows_cte}),
 z AS (SELECT r.*, {_z_list('r')} AS zs FROM r, m),
@@ -341,3 +341,93 @@ CENTROID_THRESHOLDS_SQL = f"""
 WITH c AS ({CENTROIDS_ORIGINAL_UNITS_SQL})
 SELECT quantile_cont(monetary, 0.75) AS monetary_p75, quantile_cont(frequency, 0.5) AS frequency_median FROM c
 """
+
+
+def _strategy_case() -> str:
+    labels = DEFAULT.strategy
+    return (
+        f"CASE WHEN recency < {labels.loyal_max_recency} AND monetary > th.p75 THEN '{labels.high_value}' "
+        f"WHEN frequency > th.fm THEN '{labels.frequent}' "
+        f"WHEN recency > {labels.inactive_min_recency} THEN '{labels.inactive}' ELSE '{labels.moderate}' END"
+    )
+
+
+def profiles_sql(assignment_sql: str) -> str:
+    """DuckDB statement of the cluster summary over an assignment statement."""
+    means = ", ".join(f"avg(CAST({f} AS DOUBLE)) AS {f}" for f in FEATURES)
+    picked = ", ".join(f"m.{f}" for f in FEATURES)
+    return f"""
+WITH a AS ({assignment_sql}),
+cent AS ({CENTROIDS_ORIGINAL_UNITS_SQL}),
+th AS (SELECT quantile_cont(monetary, 0.75) AS p75, quantile_cont(frequency, 0.5) AS fm FROM cent),
+strat AS (SELECT cent.cluster, {_strategy_case()} AS targeting_strategy FROM cent, th),
+means AS (SELECT cluster, {means}, count(*) AS customer_count FROM a GROUP BY cluster)
+SELECT s.cluster, {picked}, CAST(coalesce(m.customer_count, 0) AS BIGINT) AS customer_count, s.targeting_strategy
+FROM strat s LEFT JOIN means m USING (cluster)
+"""
+
+
+# DuckDB statement of the cluster summary under the latest model.
+SEGMENT_PROFILE_SQL = profiles_sql(ASSIGNMENT_SQL)
+
+
+def _radar_value(f: str) -> str:
+    return (
+        f"CASE WHEN {f} IS NULL THEN NULL WHEN max({f}) OVER () = min({f}) OVER () THEN 0.0 "
+        f"ELSE ({f} - min({f}) OVER ()) / (max({f}) OVER () - min({f}) OVER ()) END AS {f}"
+    )
+
+
+# DuckDB statement of the radar table.
+RADAR_SQL = f"""
+WITH p AS ({SEGMENT_PROFILE_SQL})
+SELECT cluster, {", ".join(_radar_value(f) for f in FEATURES)} FROM p
+"""
+
+# DuckDB statement of the report lines.
+REPORT_LINES_SQL = f"""
+WITH p AS ({SEGMENT_PROFILE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY cluster) AS INTEGER) AS line_no,
+       'Cluster ' || cluster || ': ' || customer_count || ' customers, Strategy: ' || targeting_strategy AS line
+FROM p
+"""
+
+
+def _train_assignment_sql(model_rank: int = 0) -> str:
+    from tillsight.plans.features import TRAIN_WINDOW_FEATURES_SQL
+
+    return _nearest_sql(
+        TRAIN_WINDOW_FEATURES_SQL, "customer_id", "customer_id, monetary", model_rank
+    )
+
+
+# DuckDB statement of the hold-out repurchase report.
+HOLDOUT_REPURCHASE_SQL = f"""
+WITH t AS ({_train_assignment_sql()}),
+clean AS ({__import__('tillsight.plans.ingest', fromlist=['x']).CLEAN_PURCHASES_SQL}),
+spend AS (SELECT customer_id, sum(total_spend) AS s FROM clean WHERE transaction_month >= '2024-07' GROUP BY customer_id)
+SELECT cluster, CAST(count(*) AS BIGINT) AS customers, CAST(count(s) AS BIGINT) AS repurchasers,
+       CAST(count(s) AS DOUBLE) / count(*) AS repurchase_rate, CAST(coalesce(sum(s), 0) AS DECIMAL(38, 2)) AS holdout_spend
+FROM t LEFT JOIN spend USING (customer_id) GROUP BY cluster
+"""
+
+# DuckDB statement of the train-window against full-period segment cross-tab.
+TRAIN_TEST_STABILITY_SQL = f"""
+WITH t AS ({_train_assignment_sql()}), f AS ({ASSIGNMENT_SQL}),
+pairs AS (SELECT t.cluster AS train_cluster, f.cluster AS full_cluster, count(*) AS customers
+          FROM t JOIN f USING (customer_id) GROUP BY ALL)
+SELECT train_cluster, full_cluster, CAST(customers AS BIGINT) AS customers,
+       CAST(customers AS DOUBLE) / sum(customers) OVER (PARTITION BY train_cluster) AS share
+FROM pairs
+"""
+
+# DuckDB statement of the drift between the two most recent models.
+MODEL_DRIFT_SQL = f"""
+WITH l AS ({ASSIGNMENT_SQL}),
+p AS ({_nearest_sql(_features_sql(), "customer_id", "customer_id", 1)}),
+pairs AS (SELECT p.cluster AS previous_cluster, l.cluster AS latest_cluster, count(*) AS customers
+          FROM p JOIN l USING (customer_id) GROUP BY ALL)
+SELECT previous_cluster, latest_cluster, CAST(customers AS BIGINT) AS customers,
+       CAST(customers AS DOUBLE) / sum(customers) OVER () AS share
+FROM pairs
+"""

@@ -313,3 +313,54 @@ SELECT c.region, CAST(count(*) AS BIGINT) AS purchase_rows, bool_or(f.region IS
        CAST(CASE WHEN bool_or(f.region IS NOT NULL) THEN 0 ELSE count(*) END AS BIGINT) AS dropped_rows
 FROM clean c LEFT JOIN facts f ON c.region = f.region GROUP BY c.region
 """
+
+
+def _segments_sql():
+    from tillsight.plans import segments
+
+    return segments
+
+
+def _clean_sql() -> str:
+    from tillsight.plans.ingest import CLEAN_PURCHASES_SQL
+
+    return CLEAN_PURCHASES_SQL
+
+
+# DuckDB statement of the customer dimension under the latest model.
+CUSTOMER_DIMENSION_SQL = f"""
+WITH a AS ({_segments_sql().ASSIGNMENT_SQL}),
+p AS ({_segments_sql().SEGMENT_PROFILE_SQL}),
+d AS ({RFM_DECILES_SQL})
+SELECT a.customer_id, a.cluster, p.targeting_strategy,
+       CAST(2999 + row_number() OVER (ORDER BY a.customer_id) AS BIGINT) AS customer_dim_id,
+       d.recency_decile, d.frequency_decile, d.monetary_decile
+FROM a JOIN p USING (cluster) JOIN d USING (customer_id)
+"""
+
+# DuckDB statement of the published fact table.
+FACT_SQL = f"""
+WITH clean AS ({_clean_sql()}),
+cd AS ({CUSTOMER_DIMENSION_SQL}),
+pd AS ({PRODUCT_DIMENSION_SQL}),
+rd AS ({REGION_DIMENSION_SQL})
+SELECT c.txn_id, c.customer_id, c.purchase_date, c.units, c.unit_price, c.day_of_week, c.is_holiday, c.transaction_month,
+       c.total_spend, c.purchase_number, c.days_since_last_purchase, cd.cluster, cd.targeting_strategy, cd.customer_dim_id,
+       cd.recency_decile, cd.frequency_decile, cd.monetary_decile, pd.product_id, rd.region_id, rd.population, rd.gdp_per_capita
+FROM clean c JOIN cd USING (customer_id) JOIN pd USING (product) JOIN rd USING (region)
+"""
+
+# DuckDB statement of the fact preview.
+FACT_PREVIEW_SQL = f"""
+WITH f AS ({FACT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY customer_id, purchase_number) AS INTEGER) AS row_no, txn_id, customer_id,
+       purchase_number, purchase_date, total_spend, cluster, product_id, region_id
+FROM f ORDER BY customer_id, purchase_number LIMIT 5
+"""
+
+# DuckDB statement of the BI export row counts.
+BI_EXPORT_SQL = f"""
+SELECT 'Transactions' AS table_name, CAST((SELECT count(*) FROM ({FACT_SQL})) AS BIGINT) AS row_count
+UNION ALL SELECT 'Cluster_Summary', CAST((SELECT count(*) FROM ({_segments_sql().SEGMENT_PROFILE_SQL})) AS BIGINT)
+UNION ALL SELECT 'Customer_Segments', CAST((SELECT count(*) FROM ({CUSTOMER_DIMENSION_SQL})) AS BIGINT)
+"""

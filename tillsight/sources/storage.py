@@ -136,5 +136,13 @@ class TableStore:
         return reader.load(path)
 
 
+def read_all_versions(tables: TableStore, name: str) -> DataFrame:
+    """Union of every committed version of an append-style table."""
+    paths = [f"{tables.table_dir(name)}/v/{v}" for v in tables.versions(name)]
+    if not paths:
+        raise FileNotFoundError(f"table {name} has no committed version in {tables.root}")
+    return tables.spark.read.parquet(*paths)
+
+
 def store(spark: SparkSession, output_dir: str | None = None) -> TableStore:
     return TableStore(spark, output_root(spark, output_dir))

@@ -7,6 +7,8 @@ after a failure finds its commit and is skipped instead of applied twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,10 @@ def event_time(col: str) -> F.Column:
     return F.col(col).cast("timestamp")
 
 
-def job_root(spark: SparkSession, name: str, output_dir: str | None) -> str:
-    return f"{storage.output_root(spark, output_dir)}/streams/{name}"
+def job_root(spark: SparkSession, name: str, output_dir: str | None, data_dir: str) -> str:
+    """Stable folder of one streaming job over one source: rerunning resumes it."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{storage.output_root(spark, output_dir)}/streams/{name}-{source}"
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -78,7 +78,7 @@ def purchase_stream_ingest(
     job_dir: str | None = None,
 ) -> DataFrame:
     """Stream the purchase feed into the clean and quarantine tables; return the clean table."""
-    root = job_dir or job_root(spark, "purchase_stream_ingest", output_dir)
+    root = job_dir or job_root(spark, "purchase_stream_ingest", output_dir, data_dir)
     tables = storage.TableStore(spark, f"{root}/tables")
     ledger = BatchLedger(tables)
 
@@ -91,3 +91,13 @@ def purchase_stream_ingest(
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
     return tables.read("clean_purchases", schema=CLEAN_SCHEMA).select(*ops.CLEAN_COLUMNS)
+
+
+def _batch_sql() -> str:
+    from tillsight.plans.ingest import PURCHASE_INGEST_SQL
+
+    return PURCHASE_INGEST_SQL
+
+
+# DuckDB statement of the final clean table: the same rows as the batch ingest.
+PURCHASE_STREAM_INGEST_SQL = _batch_sql()

@@ -28,7 +28,7 @@ def streaming_rfm_state(
     job_dir: str | None = None,
 ) -> DataFrame:
     """Consume the feed and return each customer's features as of the as-of date."""
-    root = job_dir or job_root(spark, "streaming_rfm_state", output_dir)
+    root = job_dir or job_root(spark, "streaming_rfm_state", output_dir, data_dir)
     tables = storage.TableStore(spark, f"{root}/tables")
     ledger = BatchLedger(tables)
 
@@ -44,3 +44,13 @@ def streaming_rfm_state(
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
     return tables.read("customer_feature_state").select(*STATE_COLUMNS)
+
+
+def _features_sql() -> str:
+    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
+
+    return CUSTOMER_FEATURES_SQL
+
+
+# DuckDB statement of the final state: the batch features' RFM columns.
+STREAMING_RFM_STATE_SQL = f"SELECT {', '.join(STATE_COLUMNS)} FROM ({_features_sql()})"

@@ -36,8 +36,18 @@ def scoring_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score all available requests as a stream and return the scored table."""
-    root = job_root(spark, "scoring_stream", output_dir)
+    root = job_root(spark, "scoring_stream", output_dir, data_dir)
     model = load_latest_model(spark, data_dir)
     stream = scored_stream(read_stream(spark, data_dir, "scoring_requests", max_files_per_trigger), model, retry_window)
     run_to_end(stream.writeStream.format("parquet").option("path", f"{root}/scored"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/scored")
+
+
+def _scoring_sql() -> str:
+    from tillsight.plans.segments import SCORING_SQL
+
+    return SCORING_SQL
+
+
+# DuckDB statement of the final scored requests: the batch scoring's rows.
+SCORING_STREAM_SQL = _scoring_sql()

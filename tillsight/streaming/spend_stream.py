@@ -41,7 +41,7 @@ def streaming_region_spend_watermarked(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append each closed (month, region) total; returns the months closed so far."""
-    root = job_root(spark, "streaming_region_spend_watermarked", output_dir)
+    root = job_root(spark, "streaming_region_spend_watermarked", output_dir, data_dir)
     stream = closed_month_spend(read_stream(spark, data_dir, "purchases", max_files_per_trigger), settings, allowance)
     run_to_end(
         stream.writeStream.outputMode("append").format("parquet").option("path", f"{root}/closed"),
