@@ -29,6 +29,7 @@ def test_bin_label_small_cases(spark):
 
 def test_dense_positions_large_path_is_gapless(spark, monkeypatch):
     monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 10)
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
     df = spark.range(0, 5000).select(F.format_string("K%07d", (F.col("id") * 7919) % 5000).alias("k"))
     placed = ranking.dense_positions(df.repartition(7), ["k"], "pos")
     rows = placed.orderBy("k").collect()

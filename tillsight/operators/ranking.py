@@ -20,13 +20,15 @@ from tillsight.sources.storage import cut_lineage
 
 _LOCAL_BITS = 33
 SMALL_TABLE_ROWS = 100_000
+# Tables up to this many rows are numbered by one ordered window in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def dense_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 0-based gapless position in ``order``; ``order`` must be unique per row."""
     spark = df.sparkSession
     rows = df.count()
-    if rows <= SMALL_TABLE_ROWS:
+    if rows <= SINGLE_TASK_ROWS:
         w = Window.orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

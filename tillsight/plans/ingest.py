@@ -73,11 +73,13 @@ def purchase_ingest(
 
     Returns the committed clean table as read back from storage.
     """
-    raw = read_purchases(spark, data_dir)
+    versions = ops.latest_versions(read_purchases(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     tables = storage.store(spark, output_dir)
-    tables.write("purchase_quarantine", quarantine_rows(raw, settings))
-    clean = clean_purchases(raw, settings)
+    tables.write("purchase_quarantine", ops.rejected(versions, settings.rules))
+    rows = ops.enrich(ops.accepted(versions, settings.rules), settings.adjustment)
+    clean = purchase_sequence(rows, settings.sequence).select(*ops.CLEAN_COLUMNS)
     tables.write("clean_purchases", clean, partition_by=["transaction_month"])
+    versions.unpersist()
     return tables.read("clean_purchases", schema=CLEAN_SCHEMA).select(*ops.CLEAN_COLUMNS)
 
 
