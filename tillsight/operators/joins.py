@@ -1,0 +1,47 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task. For a many-to-one join
+(facts to a per-key dimension) the hot keys are known up front from row
+counts, and there are at most ``total_rows / threshold`` of them, so the
+list is bounded. Fact rows of a hot key are spread over ``salts`` buckets
+by a hash of a row id, and the dimension row of that key is repeated once
+per bucket; every other key joins with salt 0 as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(counts: DataFrame, key: str, count_col: str, threshold: int, limit: int = MAX_HOT_KEYS) -> list | None:
+    """Keys whose row count exceeds ``threshold``; None when more than ``limit``."""
+    rows = counts.where(F.col(count_col) > threshold).select(key).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return [r[0] for r in rows]
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    hot: list,
+    salts: int,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``facts`` to ``dimension`` on ``key``, spreading hot keys over ``salts`` tasks."""
+    if not hot or salts <= 1:
+        return facts.join(dimension, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    salted_dim = dimension.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -276,7 +276,7 @@ def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str |
     clean_rows = ingest.load_clean(spark, data_dir, settings)
     products = star.product_dim(clean_rows, settings)
     regions = star.region_dim(clean_rows, star.read_region_facts(spark, data_dir), settings)
-    fact = star.assemble_fact(clean_rows, customers, products, regions)
+    fact = star.assemble_fact(clean_rows, customers, products, regions, settings)
     outputs = {
         "fact": (fact, ["transaction_month"]),
         "product_dimension": (products, None),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, FEATURES, Settings
 from tillsight.functions.purchase import normalized
-from tillsight.operators import ranking
+from tillsight.operators import joins, ranking
 from tillsight.operators import segments as seg
 from tillsight.plans.features import clean_features
 from tillsight.operators.features import customer_features
@@ -159,18 +159,22 @@ def customer_dimension(spark: SparkSession, data_dir: str, output_dir: str | Non
     return tables.read("customer_dimension")
 
 
-def assemble_fact(clean: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
+def assemble_fact(
+    clean: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
     """Join clean purchases to the three dimensions.
 
     Product and region dimensions are broadcast behind a size check. The
-    customer side grows with the data and joins by shuffle; a hot customer
-    is split by adaptive skew-join handling, since its dimension side is a
-    single row.
+    customer dimension grows with the data and joins by shuffle; customers
+    whose purchase count marks them as hot (a bounded list) are salted over
+    several tasks, so a walk-in account never lands in one task.
     """
     cust = customers.select(*CUSTOMER_DIM_COLUMNS)
+    split = settings.joins
+    hot = joins.hot_keys(customers, "customer_id", "frequency", split.hot_key_rows)
+    with_customer = joins.salted_join(clean, cust, "customer_id", hot or [], split.salts, "txn_id")
     return (
-        clean.join(cust, "customer_id", "inner")
-        .join(sized_broadcast(products), "product", "inner")
+        with_customer.join(sized_broadcast(products), "product", "inner")
         .join(sized_broadcast(regions), "region", "inner")
         .select(*FACT_COLUMNS)
     )
@@ -188,7 +192,7 @@ def star_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     regions = region_dim(clean, read_region_facts(spark, data_dir), settings).persist()
     return {
         "clean": clean,
-        "fact": assemble_fact(clean, customers, products, regions),
+        "fact": assemble_fact(clean, customers, products, regions, settings),
         "customer_dimension": customers.select(*CUSTOMER_DIM_COLUMNS),
         "customers_with_features": customers,
         "product_dimension": products,
