@@ -84,6 +84,13 @@ class JoinSplit:
     salts: int = 64
 
 
+@dataclass(frozen=True)
+class StateLayout:
+    """Hash buckets of the stored state tables that upserts maintain."""
+
+    buckets: int = 32
+
+
 @dataclass(frozen=True)
 class KMeansParams:
     """k-means model selection defaults."""
@@ -141,6 +148,7 @@ class Settings:
     adjustment: UnitAdjustment = field(default_factory=UnitAdjustment)
     sequence: SequenceSplit = field(default_factory=SequenceSplit)
     joins: JoinSplit = field(default_factory=JoinSplit)
+    state: StateLayout = field(default_factory=StateLayout)
     kmeans: KMeansParams = field(default_factory=KMeansParams)
     strategy: StrategyLabels = field(default_factory=StrategyLabels)
     dates: Dates = field(default_factory=Dates)

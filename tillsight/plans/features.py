@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import features as feat
-from tillsight.operators import purchases as ops
 from tillsight.plans.ingest import enriched_purchases
 from tillsight.sources import storage
 from tillsight.sources.tables import read_purchases
@@ -111,63 +110,23 @@ def rfm_monthly_snapshots(
     )
 
 
-MOMENT_COLUMNS = ("customer_id", "monetary", "frequency", "recency", "customer_lifetime", "avg_purchase_interval", "gap_squares")
-
-
-def _features_of(versions: DataFrame, settings: Settings) -> DataFrame:
-    clean = ops.enrich(ops.accepted(versions, settings.rules), settings.adjustment)
-    return feat.features_with_moments(clean, settings.dates.as_of).select(*MOMENT_COLUMNS)
-
-
-def build_feature_state(spark: SparkSession, raw: DataFrame, tables: storage.TableStore, settings: Settings) -> None:
-    """First load: latest sale versions and per-customer features with gap moments."""
-    versions = ops.latest_versions(raw)
-    tables.write("sale_versions", versions)
-    tables.write("customer_feature_state", _features_of(tables.read("sale_versions"), settings))
-
-
-def merge_new_purchases(spark: SparkSession, new_raw: DataFrame, tables: storage.TableStore, settings: Settings) -> DataFrame:
-    """Fold newly arrived purchases into the stored sale versions and features.
-
-    Only customers touched by a new delivery — its new customer, or the
-    customer of the version it replaces — are recomputed; every other
-    customer's row is carried over. New versions are committed only after
-    they are fully written, so an interrupted merge leaves the previous
-    tables readable.
-    """
-    state = tables.read("sale_versions")
-    incoming = ops.latest_versions(new_raw)
-    touched_ids = incoming.select("txn_id")
-    combined = ops.latest_versions(
-        state.join(touched_ids, "txn_id", "left_semi").unionByName(incoming)
-    )
-    merged = state.join(touched_ids, "txn_id", "left_anti").unionByName(combined)
-    affected = (
-        state.join(touched_ids, "txn_id", "left_semi")
-        .select("customer_id")
-        .unionByName(incoming.select("customer_id"))
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
-    )
-    tables.write("sale_versions", merged)
-    merged = tables.read("sale_versions")
-    affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
-    recomputed = _features_of(merged.join(affected, "customer_id", "left_semi"), settings)
-    kept = tables.read("customer_feature_state").join(affected, "customer_id", "left_anti")
-    tables.write("customer_feature_state", kept.unionByName(recomputed))
-    affected.unpersist()
-    return tables.read("customer_feature_state")
-
-
 def incremental_feature_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Build features from rows that arrived before the cutoff, then merge the rest."""
+    """Build features from rows that arrived before the cutoff, then merge the rest.
+
+    The merge rewrites only the state buckets the new arrivals touch; the
+    published table is committed as a new version after the merge, so an
+    interrupted merge leaves the previous one readable.
+    """
+    from tillsight.plans import upserts
+
     raw = read_purchases(spark, data_dir)
     cutoff = F.lit(settings.dates.merge_cutoff).cast("timestamp_ntz")
     tables = storage.TableStore(spark, storage.output_root(spark, output_dir) + f"/merge-{storage.new_version()}")
-    build_feature_state(spark, raw.where(F.col("ingested_at") < cutoff), tables, settings)
-    state = merge_new_purchases(spark, raw.where(F.col("ingested_at") >= cutoff), tables, settings)
+    upserts.upsert_features(tables, raw.where(F.col("ingested_at") < cutoff), settings)
+    upserts.upsert_features(tables, raw.where(F.col("ingested_at") >= cutoff), settings)
+    state = upserts.feature_table(tables, settings).read().persist(StorageLevel.MEMORY_AND_DISK)
     published = feat.with_gap_spread(state).select(*feat.FEATURE_COLUMNS)
     tables.write("customer_features", published)
     return tables.read("customer_features")

@@ -1,0 +1,68 @@
+"""Tables split into hash buckets so an update rewrites only what it touches.
+
+Rows are placed by ``pmod(xxhash64(key), buckets)``. An update writes the
+new contents of the touched buckets in one job, partitioned by bucket, into
+a fresh version folder, then commits one marker per touched bucket naming
+that folder. A bucket's current rows are in the folder of its latest
+marker; a marker whose folder has no such bucket means the bucket is now
+empty. Untouched buckets keep pointing at older folders, nothing is
+deleted, and a reader never sees a half-written bucket.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillsight.sources.storage import TableStore, _hadoop_fs, new_version
+
+
+class BucketedTable:
+    def __init__(self, tables: TableStore, name: str, buckets: int, key: str, schema: T.StructType):
+        self.tables = tables
+        self.name = name
+        self.buckets = buckets
+        self.key = key
+        self.schema = schema
+
+    def bucket_of(self, col: str | None = None) -> Column:
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _marker(self, bucket: int) -> str:
+        return f"{self.name}/_buckets/{bucket:05d}"
+
+    def _paths(self, buckets: list[int] | None) -> list[str]:
+        out = []
+        for b in sorted(set(range(self.buckets) if buckets is None else buckets)):
+            versions = self.tables.versions(self._marker(b))
+            if not versions:
+                continue
+            path = f"{self.tables.table_dir(self.name)}/v/{versions[-1]}/_bucket={b}"
+            fs, jpath = _hadoop_fs(self.tables.spark, path)
+            if fs.exists(jpath):
+                out.append(path)
+        return out
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows of the given buckets (all buckets by default)."""
+        paths = self._paths(buckets)
+        if not paths:
+            return self.tables.spark.createDataFrame([], self.schema)
+        return self.tables.spark.read.schema(self.schema).parquet(*paths)
+
+    def buckets_of(self, df: DataFrame, col: str | None = None) -> list[int]:
+        """Distinct buckets of ``df``'s keys; at most ``buckets`` values."""
+        return sorted(r[0] for r in df.select(self.bucket_of(col).alias("_b")).distinct().collect())
+
+    def replace(self, df: DataFrame, buckets: list[int]) -> None:
+        """Make ``df`` the new contents of ``buckets``; ``df`` holds only their rows."""
+        if not buckets:
+            return
+        version = new_version()
+        path = f"{self.tables.table_dir(self.name)}/v/{version}"
+        df.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of()).write.mode(
+            "errorifexists"
+        ).partitionBy("_bucket").parquet(path)
+        for b in buckets:
+            self.tables._commit(self._marker(b), version)

@@ -1,74 +1,26 @@
 """Streaming ingest: upsert clean purchases by sale id as the feed arrives.
 
-Each micro-batch is merged into a stored table of latest sale versions.
-Customers touched by the batch — the customer of each new version and of
-the version it replaces — have their clean rows recomputed, so a late or
-corrected sale renumbers that customer's later purchases; every other
-customer's rows are carried over. Rejected versions go to the quarantine.
-Tables are committed per batch id, so a replayed batch is skipped and a
-stop at any point resumes with no lost or doubled rows.
+Each micro-batch is merged into a stored table of latest sale versions,
+bucketed by sale id. Customers touched by the batch — the customer of each
+new version and of the version it replaces — have their clean rows
+recomputed, so a late or corrected sale renumbers that customer's later
+purchases; only their customer buckets are rewritten. Rejected versions go
+to the quarantine. Batches are recorded by id once applied, and applying
+one again gives the same state, so a stop at any point resumes with no
+lost or doubled rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import purchases as ops
-from tillsight.operators.sequence import purchase_sequence
-from tillsight.plans.ingest import CLEAN_SCHEMA
+from tillsight.plans import upserts
 from tillsight.sources import storage
-from tillsight.sources.tables import PURCHASES_SCHEMA
 from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
 
 
-def _read_or_empty(tables: storage.TableStore, name: str, schema) -> DataFrame:
-    if tables.latest_path(name) is None:
-        return tables.spark.createDataFrame([], schema)
-    return tables.read(name)
-
-
-def merge_versions(tables: storage.TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold a batch into the stored latest versions.
-
-    Returns (all merged versions, the touched sales' new versions, the
-    customers whose rows must be recomputed).
-    """
-    state = _read_or_empty(tables, "sale_versions", PURCHASES_SCHEMA)
-    incoming = ops.latest_versions(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = incoming.select("txn_id")
-    previous = state.join(touched, "txn_id", "left_semi")
-    combined = ops.latest_versions(previous.unionByName(incoming))
-    affected = (
-        previous.select("customer_id")
-        .unionByName(incoming.select("customer_id"))
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
-    )
-    tables.write("sale_versions", state.join(touched, "txn_id", "left_anti").unionByName(combined))
-    affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
-    affected.count()
-    merged = tables.read("sale_versions")
-    return merged, merged.join(touched, "txn_id", "left_semi"), affected
-
-
-def upsert_batch(tables: storage.TableStore, batch: DataFrame, settings: Settings) -> None:
-    merged, touched_versions, affected = merge_versions(tables, batch)
-    rows = ops.enrich(ops.accepted(merged.join(affected, "customer_id", "left_semi"), settings.rules), settings.adjustment)
-    recomputed = purchase_sequence(rows.persist(StorageLevel.MEMORY_AND_DISK), settings.sequence).select(*ops.CLEAN_COLUMNS)
-    kept = _read_or_empty(tables, "clean_purchases", CLEAN_SCHEMA).select(*ops.CLEAN_COLUMNS).join(affected, "customer_id", "left_anti")
-    tables.write("clean_purchases", kept.unionByName(recomputed), partition_by=["transaction_month"])
-    rejected = ops.rejected(touched_versions, settings.rules)
-    if tables.latest_path("purchase_quarantine") is None:
-        tables.write("purchase_quarantine", rejected)
-    else:
-        previous = tables.read("purchase_quarantine").join(touched_versions.select("txn_id"), "txn_id", "left_anti")
-        tables.write("purchase_quarantine", previous.unionByName(rejected))
-    affected.unpersist()
-
-
 def purchase_stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -85,12 +37,12 @@ def purchase_stream_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        upsert_batch(tables, batch, settings)
+        upserts.upsert_clean_rows(tables, batch, settings)
         ledger.mark(batch_id)
 
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    return tables.read("clean_purchases", schema=CLEAN_SCHEMA).select(*ops.CLEAN_COLUMNS)
+    return upserts.clean_rows_table(tables, settings).read().select(*ops.CLEAN_COLUMNS)
 
 
 def _batch_sql() -> str:

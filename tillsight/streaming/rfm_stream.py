@@ -3,8 +3,9 @@
 Each micro-batch is folded into the stored latest sale versions; only the
 customers it touches get their features recomputed (a re-delivered sale
 replaces its earlier version, a version that turns invalid removes the
-sale). The state tables are committed per batch id next to the query's
-checkpoint, so a restart resumes without recounting.
+sale), and only their buckets of the state are rewritten. The state lives
+next to the query's checkpoint and batches are recorded by id, so a
+restart resumes without recounting.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import DEFAULT, Settings
-from tillsight.plans.features import build_feature_state, merge_new_purchases
+from tillsight.plans import upserts
 from tillsight.sources import storage
 from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
 
@@ -35,15 +36,12 @@ def streaming_rfm_state(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        if tables.latest_path("sale_versions") is None:
-            build_feature_state(spark, batch, tables, settings)
-        else:
-            merge_new_purchases(spark, batch, tables, settings)
+        upserts.upsert_features(tables, batch, settings)
         ledger.mark(batch_id)
 
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    return tables.read("customer_feature_state").select(*STATE_COLUMNS)
+    return upserts.feature_table(tables, settings).read().select(*STATE_COLUMNS)
 
 
 def _features_sql() -> str:
