@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import features as feat
-from tillsight.plans.ingest import enriched_purchases
+from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
+from tillsight.plans.upserts import feature_table, upsert_features
 from tillsight.sources import storage
 from tillsight.sources.tables import read_purchases
 
@@ -119,28 +120,22 @@ def incremental_feature_merge(
     published table is committed as a new version after the merge, so an
     interrupted merge leaves the previous one readable.
     """
-    from tillsight.plans import upserts
-
     raw = read_purchases(spark, data_dir)
     cutoff = F.lit(settings.dates.merge_cutoff).cast("timestamp_ntz")
     tables = storage.TableStore(spark, storage.output_root(spark, output_dir) + f"/merge-{storage.new_version()}")
-    upserts.upsert_features(tables, raw.where(F.col("ingested_at") < cutoff), settings)
-    upserts.upsert_features(tables, raw.where(F.col("ingested_at") >= cutoff), settings)
-    state = upserts.feature_table(tables, settings).read().persist(StorageLevel.MEMORY_AND_DISK)
+    upsert_features(tables, raw.where(F.col("ingested_at") < cutoff), settings)
+    upsert_features(tables, raw.where(F.col("ingested_at") >= cutoff), settings)
+    state = feature_table(tables, settings).read().persist(StorageLevel.MEMORY_AND_DISK)
     published = feat.with_gap_spread(state).select(*feat.FEATURE_COLUMNS)
     tables.write("customer_features", published)
     return tables.read("customer_features")
 
 
-def _clean_cte() -> str:
-    from tillsight.plans.ingest import CLEAN_PURCHASES_SQL
-
-    return f"clean AS ({CLEAN_PURCHASES_SQL})"
-
+_CLEAN_CTE = f"clean AS ({CLEAN_PURCHASES_SQL})"
 
 # DuckDB statement of the customer feature table over ``purchases``.
 CUSTOMER_FEATURES_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 per_customer AS (
   SELECT customer_id, CAST(sum(total_spend) AS DECIMAL(38, 2)) AS monetary, CAST(count(*) AS BIGINT) AS frequency,
          CAST(DATE '2024-12-31' - max(purchase_date) AS INTEGER) AS recency,
@@ -155,7 +150,7 @@ FROM per_customer
 # DuckDB statement of the training-window features: gaps are recomputed
 # inside the window before their spread is taken.
 TRAIN_WINDOW_FEATURES_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 train AS (SELECT * FROM clean WHERE transaction_month < '2024-07'),
 gaps AS (SELECT purchase_date - lag(purchase_date) OVER (PARTITION BY customer_id ORDER BY purchase_date, txn_id) AS g FROM train),
 per_customer AS (

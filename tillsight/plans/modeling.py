@@ -17,6 +17,7 @@ from tillsight.config import DEFAULT, FEATURES, MODEL_FEATURE_COLUMNS, Settings
 from tillsight.operators import kmeans
 from tillsight.operators import segments as seg
 from tillsight.operators import silhouette as sil
+from tillsight.plans import ingest, segments, star
 from tillsight.plans.features import clean_features
 from tillsight.sources import model_store, storage
 
@@ -229,11 +230,9 @@ def lloyd_kmeans_fixed_start(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def _published_points(spark: SparkSession, data_dir: str, settings: Settings):
-    from tillsight.plans.segments import assign_features, load_latest_model
-
-    model = load_latest_model(spark, data_dir)
+    model = segments.load_latest_model(spark, data_dir)
     features = clean_features(spark, data_dir, settings)
-    assigned = assign_features(features, model)
+    assigned = segments.assign_features(features, model)
     zcols = [c.alias(f"z{i}") for i, c in enumerate(seg.z_scores(model))]
     scored = assigned.select("customer_id", "cluster", *zcols)
     points = sil.prepare(scored, [f"z{i}" for i in range(len(zcols))], ["cluster"], "customer_id")
@@ -261,8 +260,6 @@ def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str |
     """Ingest, validate, build features, choose and fit the model, profile,
     publish the star schema, export BI tables, write the report and save the
     model. Returns each published table with its row count."""
-    from tillsight.plans import ingest, segments, star
-
     tables = storage.store(spark, output_dir)
     clean = ingest.purchase_ingest(spark, data_dir, output_dir, settings)
     # The published rows must pass every rule; the raw feed's own report is
@@ -273,10 +270,9 @@ def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str |
     _, model, _ = train_segment_model(spark, data_dir, output_dir, settings, model_id=1)
     features = clean_features(spark, data_dir, settings).persist(StorageLevel.MEMORY_AND_DISK)
     customers, profiles = star.customer_dim(spark, features, model, settings)
-    clean_rows = ingest.load_clean(spark, data_dir, settings)
-    products = star.product_dim(clean_rows, settings)
-    regions = star.region_dim(clean_rows, star.read_region_facts(spark, data_dir), settings)
-    fact = star.assemble_fact(clean_rows, customers, products, regions, settings)
+    products = star.product_dim(clean, settings)
+    regions = star.region_dim(clean, star.read_region_facts(spark, data_dir), settings)
+    fact = star.assemble_fact(clean, customers, products, regions, settings)
     outputs = {
         "fact": (fact, ["transaction_month"]),
         "product_dimension": (products, None),

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import segments as seg
-from tillsight.plans.features import clean_features, monthly_snapshots
-from tillsight.plans.ingest import enriched_purchases
+from tillsight.plans import segments as segment_plans
+from tillsight.plans import star as star_plans
+from tillsight.plans.features import CUSTOMER_FEATURES_SQL, clean_features, monthly_snapshots
+from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
 from tillsight.plans.segments import assign_features, load_latest_model
 from tillsight.plans.star import customer_dim, region_dim, sized_broadcast, star_schema, with_deciles
 from tillsight.sources import storage
@@ -262,36 +264,32 @@ def segment_size_trend(spark: SparkSession, data_dir: str, settings: Settings =
     return sizes.withColumn("share", F.col("customers").cast("double") / total.cast("double"))
 
 
-def _clean_cte() -> str:
-    from tillsight.plans.ingest import CLEAN_PURCHASES_SQL
-
-    return f"clean AS ({CLEAN_PURCHASES_SQL})"
-
+_CLEAN_CTE = f"clean AS ({CLEAN_PURCHASES_SQL})"
 
 # DuckDB statements of the purchase reports over ``purchases``.
 MONTHLY_SPEND_BY_REGION_SQL = f"""
-WITH {_clean_cte()}
+WITH {_CLEAN_CTE}
 SELECT transaction_month, region, CAST(count(*) AS BIGINT) AS purchases, CAST(sum(units) AS BIGINT) AS units,
        CAST(sum(total_spend) AS DECIMAL(38, 2)) AS spend, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
 FROM clean GROUP BY ALL
 """
 
 PRODUCT_MONTHLY_SALES_SQL = f"""
-WITH {_clean_cte()}
+WITH {_CLEAN_CTE}
 SELECT transaction_month, product, CAST(count(*) AS BIGINT) AS purchases, CAST(sum(units) AS BIGINT) AS units,
        CAST(sum(total_spend) AS DECIMAL(38, 2)) AS spend, CAST(sum(unit_price) AS DOUBLE) / count(*) AS avg_unit_price
 FROM clean GROUP BY ALL
 """
 
 WEEKDAY_SPEND_PROFILE_SQL = f"""
-WITH {_clean_cte()}
+WITH {_CLEAN_CTE}
 SELECT day_of_week, is_holiday, CAST(count(*) AS BIGINT) AS purchases, CAST(sum(units) AS BIGINT) AS units,
        CAST(sum(total_spend) AS DECIMAL(38, 2)) AS spend, CAST(sum(units) AS DOUBLE) / count(*) AS avg_units
 FROM clean GROUP BY ALL
 """
 
 MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 firsts AS (SELECT customer_id, min(transaction_month) AS first_month FROM clean GROUP BY customer_id)
 SELECT c.transaction_month, CAST(count(DISTINCT c.customer_id) AS BIGINT) AS active_customers,
        CAST(count(DISTINCT CASE WHEN f.first_month = c.transaction_month THEN c.customer_id END) AS BIGINT) AS new_customers
@@ -299,7 +297,7 @@ FROM clean c JOIN firsts f USING (customer_id) GROUP BY c.transaction_month
 """
 
 COHORT_RETENTION_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 cm AS (SELECT DISTINCT customer_id, transaction_month FROM clean),
 tagged AS (
   SELECT customer_id, transaction_month, min(transaction_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm
@@ -315,7 +313,7 @@ FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_sinc
 """
 
 PURCHASE_GAP_HISTOGRAM_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 buckets AS (SELECT * FROM (VALUES (1, '0'), (2, '1-7'), (3, '8-30'), (4, '31-90'), (5, '91-180'), (6, '181-365'), (7, '366+'))
             AS t(bucket_order, bucket)),
 gaps AS (
@@ -330,7 +328,7 @@ FROM buckets b LEFT JOIN counted USING (bucket_order)
 """
 
 REPEAT_PURCHASE_FUNNEL_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 freq AS (SELECT customer_id, count(*) AS f FROM clean GROUP BY customer_id),
 steps AS (SELECT CAST(n AS INTEGER) AS n FROM range(1, 11) t(n)),
 reached AS (SELECT s.n, CAST((SELECT count(*) FROM freq WHERE f >= s.n) AS BIGINT) AS customers FROM steps s)
@@ -338,27 +336,15 @@ SELECT n, customers, CAST(customers AS DOUBLE) / lag(customers) OVER (ORDER BY n
 """
 
 
-def _star():
-    from tillsight.plans import star
-
-    return star
-
-
-def _features_sql() -> str:
-    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
-
-    return CUSTOMER_FEATURES_SQL
-
-
 # DuckDB statements of the segment reports.
 DECILE_GRID_SQL = f"""
-WITH d AS ({_star().RFM_DECILES_SQL}), f AS ({_features_sql()})
+WITH d AS ({star_plans.RFM_DECILES_SQL}), f AS ({CUSTOMER_FEATURES_SQL})
 SELECT recency_decile, monetary_decile, CAST(count(*) AS BIGINT) AS customers, CAST(sum(monetary) AS DECIMAL(38, 2)) AS monetary
 FROM d JOIN f USING (customer_id) GROUP BY ALL
 """
 
 STRATEGY_REVENUE_SHARE_SQL = f"""
-WITH cd AS ({_star().CUSTOMER_DIMENSION_SQL}), f AS ({_features_sql()}),
+WITH cd AS ({star_plans.CUSTOMER_DIMENSION_SQL}), f AS ({CUSTOMER_FEATURES_SQL}),
 g AS (SELECT targeting_strategy, count(*) AS customers, sum(monetary) AS monetary FROM cd JOIN f USING (customer_id) GROUP BY ALL)
 SELECT targeting_strategy, CAST(customers AS BIGINT) AS customers, CAST(monetary AS DECIMAL(38, 2)) AS monetary,
        CAST(monetary AS DOUBLE) / CAST(sum(monetary) OVER () AS DOUBLE) AS revenue_share
@@ -366,12 +352,12 @@ FROM g
 """
 
 CAMPAIGN_AUDIENCES_SQL = f"""
-WITH cd AS ({_star().CUSTOMER_DIMENSION_SQL}), f AS ({_features_sql()})
+WITH cd AS ({star_plans.CUSTOMER_DIMENSION_SQL}), f AS ({CUSTOMER_FEATURES_SQL})
 SELECT customer_id, targeting_strategy, cluster, recency, frequency, monetary FROM cd JOIN f USING (customer_id)
 """
 
 REGION_SPEND_PER_CAPITA_SQL = f"""
-WITH {_clean_cte()}, rd AS ({_star().REGION_DIMENSION_SQL}),
+WITH {_CLEAN_CTE}, rd AS ({star_plans.REGION_DIMENSION_SQL}),
 g AS (SELECT region, sum(total_spend) AS spend, count(DISTINCT customer_id) AS customers FROM clean GROUP BY region)
 SELECT rd.region, CAST(coalesce(g.spend, 0) AS DECIMAL(38, 2)) AS spend, CAST(coalesce(g.customers, 0) AS BIGINT) AS customers,
        CAST(coalesce(g.spend, 0) AS DOUBLE) / rd.population AS spend_per_capita,
@@ -381,14 +367,14 @@ FROM rd LEFT JOIN g USING (region)
 """
 
 MONETARY_BY_REGION_CLUSTER_SQL = f"""
-WITH f AS ({_star().FACT_SQL}), rd AS ({_star().REGION_DIMENSION_SQL})
+WITH f AS ({star_plans.FACT_SQL}), rd AS ({star_plans.REGION_DIMENSION_SQL})
 SELECT rd.region, f.cluster, CAST(sum(f.total_spend) AS DECIMAL(38, 2)) AS spend, CAST(count(*) AS BIGINT) AS purchases,
        CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
 FROM f JOIN rd USING (region_id) GROUP BY ALL
 """
 
 PRODUCT_MIX_SQL = f"""
-WITH {_clean_cte()}, a AS ({_star()._segments_sql().ASSIGNMENT_SQL}),
+WITH {_CLEAN_CTE}, a AS ({segment_plans.ASSIGNMENT_SQL}),
 g AS (SELECT a.cluster, c.product, sum(c.total_spend) AS spend, count(*) AS purchases
       FROM clean c JOIN a USING (customer_id) GROUP BY ALL)
 SELECT cluster, product, CAST(spend AS DECIMAL(38, 2)) AS spend, CAST(purchases AS BIGINT) AS purchases,
@@ -397,7 +383,7 @@ FROM g
 """
 
 RFM_MONTHLY_SNAPSHOTS_SQL = f"""
-WITH {_clean_cte()},
+WITH {_CLEAN_CTE},
 ends AS (SELECT CAST(last_day(d) AS DATE) AS snapshot_date
          FROM generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) AS t(d)),
 g AS (
@@ -411,7 +397,7 @@ FROM g
 """
 
 SEGMENT_SIZE_TREND_SQL = f"""
-WITH a AS ({_star()._segments_sql()._nearest_sql(RFM_MONTHLY_SNAPSHOTS_SQL, "snapshot_date, customer_id", "snapshot_date, customer_id")}),
+WITH a AS ({segment_plans._nearest_sql(RFM_MONTHLY_SNAPSHOTS_SQL, "snapshot_date, customer_id", "snapshot_date, customer_id")}),
 g AS (SELECT snapshot_date, cluster, count(*) AS customers FROM a GROUP BY ALL)
 SELECT snapshot_date, cluster, CAST(customers AS BIGINT) AS customers,
        CAST(customers AS DOUBLE) / sum(customers) OVER (PARTITION BY snapshot_date) AS share

@@ -9,8 +9,13 @@ from pyspark.sql import types as T
 
 from tillsight.config import DEFAULT, FEATURES, Settings
 from tillsight.operators import segments as seg
-from tillsight.plans.features import clean_features, train_window_features
-from tillsight.plans.ingest import enriched_purchases
+from tillsight.plans.features import (
+    CUSTOMER_FEATURES_SQL,
+    TRAIN_WINDOW_FEATURES_SQL,
+    clean_features,
+    train_window_features,
+)
+from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
 from tillsight.sources import model_store, storage
 from tillsight.sources.tables import (
     read_purchases,
@@ -312,15 +317,9 @@ FROM best
 """
 
 
-def _features_sql() -> str:
-    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
-
-    return CUSTOMER_FEATURES_SQL
-
-
 # DuckDB statement of the latest model's assignment of every customer.
 ASSIGNMENT_SQL = _nearest_sql(
-    _features_sql(),
+    CUSTOMER_FEATURES_SQL,
     "customer_id",
     "customer_id, recency, frequency, monetary, customer_lifetime, avg_purchase_interval",
 )
@@ -394,8 +393,6 @@ FROM p
 
 
 def _train_assignment_sql(model_rank: int = 0) -> str:
-    from tillsight.plans.features import TRAIN_WINDOW_FEATURES_SQL
-
     return _nearest_sql(
         TRAIN_WINDOW_FEATURES_SQL, "customer_id", "customer_id, monetary", model_rank
     )
@@ -404,7 +401,7 @@ def _train_assignment_sql(model_rank: int = 0) -> str:
 # DuckDB statement of the hold-out repurchase report.
 HOLDOUT_REPURCHASE_SQL = f"""
 WITH t AS ({_train_assignment_sql()}),
-clean AS ({__import__('tillsight.plans.ingest', fromlist=['x']).CLEAN_PURCHASES_SQL}),
+clean AS ({CLEAN_PURCHASES_SQL}),
 spend AS (SELECT customer_id, sum(total_spend) AS s FROM clean WHERE transaction_month >= '2024-07' GROUP BY customer_id)
 SELECT cluster, CAST(count(*) AS BIGINT) AS customers, CAST(count(s) AS BIGINT) AS repurchasers,
        CAST(count(s) AS DOUBLE) / count(*) AS repurchase_rate, CAST(coalesce(sum(s), 0) AS DECIMAL(38, 2)) AS holdout_spend
@@ -424,7 +421,7 @@ FROM pairs
 # DuckDB statement of the drift between the two most recent models.
 MODEL_DRIFT_SQL = f"""
 WITH l AS ({ASSIGNMENT_SQL}),
-p AS ({_nearest_sql(_features_sql(), "customer_id", "customer_id", 1)}),
+p AS ({_nearest_sql(CUSTOMER_FEATURES_SQL, "customer_id", "customer_id", 1)}),
 pairs AS (SELECT p.cluster AS previous_cluster, l.cluster AS latest_cluster, count(*) AS customers
           FROM p JOIN l USING (customer_id) GROUP BY ALL)
 SELECT previous_cluster, latest_cluster, CAST(customers AS BIGINT) AS customers,

@@ -17,11 +17,12 @@ from tillsight.config import DEFAULT, FEATURES, Settings
 from tillsight.functions.purchase import normalized
 from tillsight.operators import joins, ranking
 from tillsight.operators import segments as seg
-from tillsight.plans.features import clean_features
+from tillsight.plans import segments as segment_plans
+from tillsight.plans.features import CUSTOMER_FEATURES_SQL, clean_features
 from tillsight.operators.features import customer_features
 from tillsight.operators.purchases import CLEAN_COLUMNS
 from tillsight.operators.sequence import purchase_sequence
-from tillsight.plans.ingest import enriched_purchases, load_clean
+from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases, load_clean
 from tillsight.plans.segments import (
     assign_features,
     load_latest_model,
@@ -268,12 +269,6 @@ def bi_table_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 
-def _features_cte() -> str:
-    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
-
-    return f"features AS ({CUSTOMER_FEATURES_SQL})"
-
-
 def _decile_sql(column: str) -> str:
     edges = f"(SELECT list_distinct(list_sort(quantile_cont(CAST({column} AS DOUBLE), [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) FROM features)"
     return (
@@ -284,7 +279,7 @@ def _decile_sql(column: str) -> str:
 
 # DuckDB statement of the RFM deciles over ``purchases``.
 RFM_DECILES_SQL = f"""
-WITH {_features_cte()}
+WITH features AS ({CUSTOMER_FEATURES_SQL})
 SELECT customer_id, {_decile_sql('recency')} AS recency_decile, {_decile_sql('frequency')} AS frequency_decile,
        {_decile_sql('monetary')} AS monetary_decile
 FROM features
@@ -292,8 +287,6 @@ FROM features
 
 
 def _first_appearance_sql(column: str, name: str, base: int) -> str:
-    from tillsight.plans.ingest import CLEAN_PURCHASES_SQL
-
     return f"""
 WITH clean AS ({CLEAN_PURCHASES_SQL}),
 firsts AS (SELECT {column}, min((customer_id, purchase_date, txn_id)) AS f FROM clean GROUP BY {column})
@@ -311,7 +304,7 @@ FROM keyed k JOIN region_facts f ON lower(trim(f.region)) = k.region
 
 # DuckDB statement of the region row-loss audit.
 REGION_ROW_LOSS_SQL = f"""
-WITH clean AS ({__import__('tillsight.plans.ingest', fromlist=['x']).CLEAN_PURCHASES_SQL}),
+WITH clean AS ({CLEAN_PURCHASES_SQL}),
 facts AS (SELECT DISTINCT lower(trim(region)) AS region FROM region_facts)
 SELECT c.region, CAST(count(*) AS BIGINT) AS purchase_rows, bool_or(f.region IS NOT NULL) AS has_facts,
        CAST(CASE WHEN bool_or(f.region IS NOT NULL) THEN 0 ELSE count(*) END AS BIGINT) AS dropped_rows
@@ -319,22 +312,10 @@ FROM clean c LEFT JOIN facts f ON c.region = f.region GROUP BY c.region
 """
 
 
-def _segments_sql():
-    from tillsight.plans import segments
-
-    return segments
-
-
-def _clean_sql() -> str:
-    from tillsight.plans.ingest import CLEAN_PURCHASES_SQL
-
-    return CLEAN_PURCHASES_SQL
-
-
 # DuckDB statement of the customer dimension under the latest model.
 CUSTOMER_DIMENSION_SQL = f"""
-WITH a AS ({_segments_sql().ASSIGNMENT_SQL}),
-p AS ({_segments_sql().SEGMENT_PROFILE_SQL}),
+WITH a AS ({segment_plans.ASSIGNMENT_SQL}),
+p AS ({segment_plans.SEGMENT_PROFILE_SQL}),
 d AS ({RFM_DECILES_SQL})
 SELECT a.customer_id, a.cluster, p.targeting_strategy,
        CAST(2999 + row_number() OVER (ORDER BY a.customer_id) AS BIGINT) AS customer_dim_id,
@@ -344,7 +325,7 @@ FROM a JOIN p USING (cluster) JOIN d USING (customer_id)
 
 # DuckDB statement of the published fact table.
 FACT_SQL = f"""
-WITH clean AS ({_clean_sql()}),
+WITH clean AS ({CLEAN_PURCHASES_SQL}),
 cd AS ({CUSTOMER_DIMENSION_SQL}),
 pd AS ({PRODUCT_DIMENSION_SQL}),
 rd AS ({REGION_DIMENSION_SQL})
@@ -365,6 +346,6 @@ FROM f ORDER BY customer_id, purchase_number LIMIT 5
 # DuckDB statement of the BI export row counts.
 BI_EXPORT_SQL = f"""
 SELECT 'Transactions' AS table_name, CAST((SELECT count(*) FROM ({FACT_SQL})) AS BIGINT) AS row_count
-UNION ALL SELECT 'Cluster_Summary', CAST((SELECT count(*) FROM ({_segments_sql().SEGMENT_PROFILE_SQL})) AS BIGINT)
+UNION ALL SELECT 'Cluster_Summary', CAST((SELECT count(*) FROM ({segment_plans.SEGMENT_PROFILE_SQL})) AS BIGINT)
 UNION ALL SELECT 'Customer_Segments', CAST((SELECT count(*) FROM ({CUSTOMER_DIMENSION_SQL})) AS BIGINT)
 """
