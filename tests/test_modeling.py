@@ -150,5 +150,5 @@ def test_wcss_close_to_independent_restarts(spark, small_dir):
     sweep = modeling.model_sweep(spark, small_dir, modeling.DEFAULT, modeling.all_ks(modeling.DEFAULT))
     rng = np.random.default_rng(7)
     for k in (3, 4, 6):
-        reference = min(numpy_kmeans_pp(x, k, rng) for _ in range(10))
-        assert sweep.result.best(k).cost <= reference * 1.02
+        independent_best = min(numpy_kmeans_pp(x, k, rng) for _ in range(10))
+        assert sweep.result.best(k).cost <= independent_best * 1.02
