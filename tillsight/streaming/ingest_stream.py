@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import purchases as ops
+from tillsight.plans.ingest import PURCHASE_INGEST_SQL
 from tillsight.plans import upserts
 from tillsight.sources import storage
 from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
@@ -45,11 +46,5 @@ def purchase_stream_ingest(
     return upserts.clean_rows_table(tables, settings).read().select(*ops.CLEAN_COLUMNS)
 
 
-def _batch_sql() -> str:
-    from tillsight.plans.ingest import PURCHASE_INGEST_SQL
-
-    return PURCHASE_INGEST_SQL
-
-
 # DuckDB statement of the final clean table: the same rows as the batch ingest.
-PURCHASE_STREAM_INGEST_SQL = _batch_sql()
+PURCHASE_STREAM_INGEST_SQL = PURCHASE_INGEST_SQL

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import DEFAULT, Settings
+from tillsight.plans.features import CUSTOMER_FEATURES_SQL
 from tillsight.plans import upserts
 from tillsight.sources import storage
 from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
@@ -44,11 +45,5 @@ def streaming_rfm_state(
     return upserts.feature_table(tables, settings).read().select(*STATE_COLUMNS)
 
 
-def _features_sql() -> str:
-    from tillsight.plans.features import CUSTOMER_FEATURES_SQL
-
-    return CUSTOMER_FEATURES_SQL
-
-
 # DuckDB statement of the final state: the batch features' RFM columns.
-STREAMING_RFM_STATE_SQL = f"SELECT {', '.join(STATE_COLUMNS)} FROM ({_features_sql()})"
+STREAMING_RFM_STATE_SQL = f"SELECT {', '.join(STATE_COLUMNS)} FROM ({CUSTOMER_FEATURES_SQL})"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import segments as seg
-from tillsight.plans.segments import load_latest_model
+from tillsight.plans.segments import SCORING_SQL, load_latest_model
 from tillsight.streaming.common import event_time, job_root, read_stream, run_to_end
 
 
@@ -43,11 +43,5 @@ def scoring_stream(
     return spark.read.parquet(f"{root}/scored")
 
 
-def _scoring_sql() -> str:
-    from tillsight.plans.segments import SCORING_SQL
-
-    return SCORING_SQL
-
-
 # DuckDB statement of the final scored requests: the batch scoring's rows.
-SCORING_STREAM_SQL = _scoring_sql()
+SCORING_STREAM_SQL = SCORING_SQL
