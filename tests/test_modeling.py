@@ -152,3 +152,11 @@ def test_wcss_close_to_independent_restarts(spark, small_dir):
     for k in (3, 4, 6):
         independent_best = min(numpy_kmeans_pp(x, k, rng) for _ in range(10))
         assert sweep.result.best(k).cost <= independent_best * 1.02
+
+
+def test_mllib_fit_agrees_with_shared_pass_engine(spark, small_dir):
+    z, _ = modeling.scaled_customers(spark, small_dir, modeling.DEFAULT)
+    mllib = kmeans.fit_with_mllib(z, list(FEATURES), 4, restarts=3, seed=42, max_iter=100)
+    ours = modeling.model_sweep(spark, small_dir, modeling.DEFAULT, modeling.all_ks(modeling.DEFAULT)).result.best(4)
+    assert ours.cost <= mllib.cost * 1.02
+    assert mllib.counts.sum() == z.count()
