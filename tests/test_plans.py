@@ -60,3 +60,16 @@ def test_arrival_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(raw.select("txn_id"))
     assert "PushedFilters: [IsNotNull(ingested_at), LessThan(ingested_at" in plan
     assert "ReadSchema: struct<txn_id:bigint,ingested_at:timestamp_ntz>" in plan
+
+
+def test_top_customers_limit_before_shuffle(spark, small_dir):
+    plan = _plan(segments.top_customers_by_monetary(spark, small_dir))
+    assert "WindowGroupLimit" in plan.split("Exchange", 1)[1]
+
+
+def test_hot_customers_are_salted_in_the_fact_join(spark, small_dir):
+    from tillsight.config import JoinSplit, Settings
+    from tillsight.plans import star
+
+    fact = star.star_schema(spark, small_dir, Settings(joins=JoinSplit(hot_key_rows=20, salts=8)))["fact"]
+    assert "_salt" in _plan(fact)
