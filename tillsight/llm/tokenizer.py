@@ -65,8 +65,8 @@ class PieceEncoder:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def split(self, text: str) -> list[str]:
-        """Pieces whose encodings, one after the other, are the encoding of the text."""
+    def split(self, text: str) -> list[str] | None:
+        """Pieces whose encodings, one after the other, are the encoding of the text; None if it must stay whole."""
         if (
             not self.pieces
             or "  " in text
@@ -77,7 +77,7 @@ class PieceEncoder:
             or any(s in text for s in self.special)
             or OTHER_SPACE.search(text)
         ):
-            return [text] if text else []
+            return None
         return [p for p in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if p]
 
     def _learn(self, unknown: set[str]) -> None:
@@ -95,8 +95,8 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         pieces = self.split(text)
-        if len(pieces) == 1:
-            return np.array(self.encode_all(pieces)[0], "<u4").tobytes()
+        if pieces is None:
+            return np.array(self.encode_all([text])[0], "<u4").tobytes()
         try:
             return b"".join(map(self.recent.__getitem__, pieces))
         except KeyError:
