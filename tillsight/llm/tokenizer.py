@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 
 #: White space of the tokenizers' split pattern besides space and line feed.
 OTHER_SPACE = re.compile(r"[\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -32,6 +33,21 @@ def read_vocabulary(path: str) -> tuple[str, bytes]:
         return os.path.splitext(path)[1], file.read()
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+class PieceIds(dict):
+    """Ids of the pieces met so far; a new piece is encoded when first asked for."""
+
+    def __init__(self, encode_all: Callable[[list[str]], list[list[int]]]):
+        self.encode_all = encode_all
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = id_bytes(self.encode_all([piece])[0])
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer, remembering recent pieces."""
 
@@ -62,8 +78,7 @@ class PieceEncoder:
                 and not rule.get("add_prefix_space")
                 and not spec.get("normalizer")
             )
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = PieceIds(self.encode_all)
 
     def split(self, text: str) -> list[str] | None:
         """Pieces whose encodings, one after the other, are the encoding of the text; None if it must stay whole."""
@@ -80,29 +95,14 @@ class PieceEncoder:
             return None
         return [p for p in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if p]
 
-    def _learn(self, unknown: set[str]) -> None:
-        if len(self.recent) > CACHED_PIECES:
-            self.older, self.recent = self.recent, {}
-        new = []
-        for piece in unknown:
-            if piece in self.older:
-                self.recent[piece] = self.older[piece]
-            else:
-                new.append(piece)
-        for piece, ids in zip(new, self.encode_all(new)):
-            self.recent[piece] = np.array(ids, "<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         pieces = self.split(text)
         if pieces is None:
-            return np.array(self.encode_all([text])[0], "<u4").tobytes()
-        try:
-            return b"".join(map(self.recent.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces).difference(self.recent))
-            known = self.recent
-            return b"".join(known[p] if p in known else self.older[p] for p in pieces)
+            return id_bytes(self.encode_all([text])[0])
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
