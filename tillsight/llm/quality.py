@@ -27,7 +27,8 @@ MIN_SCORE = -0.22
 def _hashed(docs: DataFrame) -> DataFrame:
     """Adds the words of each text, their hashes, and the hashes of neighbouring pairs."""
     return (
-        docs.withColumn("_words", words(F.col("text").cast("string")))
+        docs.withColumn("_text", F.col("text").cast("string"))
+        .withColumn("_words", words("_text"))
         .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
         .withColumn("_two", joined_hashes("_one", 1))
     )
@@ -103,7 +104,7 @@ def score_documents(docs: DataFrame, model: DataFrame, buckets: int = BUCKETS) -
                 "quality_score": F.when(F.size("_buckets") > 0, total / F.size("_buckets")),
             }
         )
-        .drop("_lines", "_words", "_one", "_two", "_four", "_eight", "_windows", "_sorted", "_buckets", "_weights")
+        .drop("_text", "_lines", "_words", "_one", "_two", "_four", "_eight", "_windows", "_sorted", "_buckets", "_weights")
     )
 
 

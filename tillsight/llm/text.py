@@ -10,12 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def words(text: Column | str) -> Column:
-    """Runs of characters other than space and tab to carriage return; none for null."""
-    inner = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(SPACES))
-    return F.when(inner > "", F.split(inner, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
+def words(text: str, separators: str = SPACES) -> Column:
+    """Runs of characters of a text column other than the separators; none for null."""
+    marks = "".join(f"\\{c}" if c in PUNCTUATION else c for c in separators)
+    found = F.split(F.btrim(F.col(text), F.lit(separators)), f"[{marks}]+")
+    return F.coalesce(F.filter(found, lambda w: w > ""), F.array().cast("array<string>"))
 
 
 def shifted(array: str, by: int) -> Column:
