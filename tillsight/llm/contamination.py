@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import read_corpus
-from tillsight.llm.text import PUNCTUATION, SPACES, joined_hashes, shifted, words
+from tillsight.llm.text import PUNCTUATION, SPACES, run_hashes, words
 from tillsight.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -37,33 +37,31 @@ def with_shingles(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("_text", F.lower(F.col("text").cast("string")))
         .withColumn("_words", words("_text", SPACES + PUNCTUATION))
-        .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_two", joined_hashes("_one", 1))
-        .withColumn("_four", joined_hashes("_two", 2))
-        .withColumn("_five", F.zip_with("_four", shifted("_one", 4), lambda a, b: F.xxhash64(a, b)))
+        .withColumn("_five", run_hashes("_words", *range(SHINGLE_WORDS)))
         .withColumn("shingles", F.when(F.size("_words") < SHINGLE_WORDS, whole).otherwise(full))
-        .drop("_text", "_words", "_one", "_two", "_four", "_five")
+        .drop("_text", "_words", "_five")
     )
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """(item_id, item_shingles) with equal items under their smallest id; items without words are left out."""
+    """(item_id, item_shingles) with equal items under their smallest id."""
     shingled = with_shingles(items.select("item_id", "text")).select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item_shingles"))
-    return shingled.where("size(item_shingles) > 0").groupBy("item_shingles").agg(F.min("item_id").alias("item_id"))
+    return shingled.groupBy("item_shingles").agg(F.min("item_id").alias("item_id"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for every benchmark item that a document contains.
 
     Rows without a doc_id can't be named and are left out; repeated rows of a
-    document count once. Equal items appear under their smallest item_id.
+    document count once. Equal items appear under their smallest item_id, and items
+    without words are in no document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    items = cut_lineage(distinct_items(items))
+    items = cut_lineage(distinct_items(items)).where("size(item_shingles) > 0")
     size = F.size("item_shingles")
     may_lack = size - F.ceil(F.lit(MIN_CONTAINMENT) * size - 1e-9).cast("int")
     sketches = cut_lineage(items.select("item_id", F.explode(F.slice("item_shingles", 1, may_lack + 1)).alias("hash")))
-    hashes = with_shingles(docs).select("doc_id", F.explode("shingles").alias("hash"))
+    hashes = with_shingles(docs).select("doc_id", F.explode_outer("shingles").alias("hash"))
     candidates = cut_lineage(hashes.join(small_side(sketches), "hash").select("doc_id", "item_id").distinct())
     suspects = with_shingles(docs.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi"))
     found = F.size(F.array_intersect("shingles", "item_shingles")) / size

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import read_corpus
-from tillsight.llm.text import SPACES, joined_hashes, words
+from tillsight.llm.text import SPACES, run_hashes, words
 from tillsight.sources.storage import cut_lineage
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 18  # a power of two
 TRUSTED_SAMPLE = 20_000
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -25,18 +25,17 @@ MIN_SCORE = -0.22
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
-    """Adds the words of each text, their hashes, and the hashes of neighbouring pairs."""
+    """Adds the words of each text, their hashes, and the hashes of each word with the next, if any."""
     return (
         docs.withColumn("_text", F.col("text").cast("string"))
         .withColumn("_words", words("_text"))
         .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_two", joined_hashes("_one", 1))
+        .withColumn("_two", run_hashes("_one", 0, 1))
     )
 
 
-def _buckets(buckets: int) -> Column:
-    pairs = F.slice("_two", 1, F.greatest(F.size("_two") - 1, F.lit(0)))
-    return F.transform(F.concat("_one", pairs), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+def _bucket(hashed: Column, buckets: int) -> Column:
+    return hashed.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
 
 def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -47,8 +46,9 @@ def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("_trusted"))), "doc_id", "left")
     counts = (
         _hashed(marked.select("text", "_trusted"))
-        .select("_trusted", F.explode(_buckets(buckets)).alias("bucket"))
-        .groupBy("bucket")
+        .select("_trusted", F.explode_outer(F.concat("_one", "_two")).alias("hash"))
+        .where("hash is not null")
+        .groupBy(_bucket(F.col("hash"), buckets).alias("bucket"))
         .agg(F.count("*").alias("corpus"), F.count("_trusted").alias("trusted"))
     )
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
@@ -85,14 +85,13 @@ def score_documents(docs: DataFrame, model: DataFrame, buckets: int = BUCKETS) -
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) > "")
     windows = F.slice("_eight", 1, F.greatest(F.size("_eight") - (REPEAT_WINDOW - 1), F.lit(0)))
     placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    total = F.aggregate("_buckets", F.lit(0.0), lambda a, b: a + F.get("_weights", b))
+    add = lambda total, h: total + F.get("_weights", _bucket(h, buckets))
+    total = F.aggregate("_two", F.aggregate("_one", F.lit(0.0), add), add)
     return (
         _hashed(docs.withColumn("_lines", lines))
-        .withColumn("_four", joined_hashes("_two", 2))
-        .withColumn("_eight", joined_hashes("_four", 4))
+        .withColumn("_eight", run_hashes("_two", 0, 2, 4, 6))
         .withColumn("_windows", windows)
         .withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
-        .withColumn("_buckets", _buckets(buckets))
         .withColumn("_weights", model.select("weights").scalar())
         .withColumns(
             {
@@ -101,10 +100,10 @@ def score_documents(docs: DataFrame, model: DataFrame, buckets: int = BUCKETS) -
                 "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": _repeated_words(),
-                "quality_score": F.when(F.size("_buckets") > 0, total / F.size("_buckets")),
+                "quality_score": F.when(F.size("_words") > 0, total / (2 * F.size("_words"))),
             }
         )
-        .drop("_text", "_lines", "_words", "_one", "_two", "_four", "_eight", "_windows", "_sorted", "_buckets", "_weights")
+        .drop("_text", "_lines", "_words", "_one", "_two", "_eight", "_windows", "_sorted", "_weights")
     )
 
 

@@ -2,6 +2,8 @@
 
 Each function expects array columns to be columns of the input DataFrame, not
 expressions: Spark then computes an array once per row, not once per element.
+For the same reason such arrays are exploded with the outer variants, as Spark
+would otherwise compute them once more in a filter for empty arrays.
 """
 
 from __future__ import annotations
@@ -16,15 +18,10 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 def words(text: str, separators: str = SPACES) -> Column:
     """Runs of characters of a text column other than the separators; none for null."""
     marks = "".join(f"\\{c}" if c in PUNCTUATION else c for c in separators)
-    found = F.split(F.btrim(F.col(text), F.lit(separators)), f"[{marks}]+")
-    return F.coalesce(F.filter(found, lambda w: w > ""), F.array().cast("array<string>"))
+    inner = F.btrim(F.col(text), F.lit(separators))
+    return F.when(inner > "", F.split(inner, f"[{marks}]+")).otherwise(F.array().cast("array<string>"))
 
 
-def shifted(array: str, by: int) -> Column:
-    """The array without its first ``by`` elements."""
-    return F.slice(F.col(array), by + 1, F.greatest(F.size(array) - by, F.lit(0)))
-
-
-def joined_hashes(array: str, by: int) -> Column:
-    """Hash of each element with the one ``by`` places later; the last ``by`` hashes lack a partner."""
-    return F.zip_with(F.col(array), shifted(array, by), lambda a, b: F.xxhash64(a, b))
+def run_hashes(array: str, *places: int) -> Column:
+    """Hash of each element with those at the given places after it; the last ones lack some of them."""
+    return F.transform(array, lambda _, i: F.xxhash64(*(F.get(array, i + p) for p in places)))
