@@ -15,7 +15,7 @@ from tillsight.sources.storage import new_version, output_root
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge_documents(docs, read_corpus(spark, data_dir, "labels")).where("kept").select(docs.columns)
+    return quality.keep_good(docs, read_corpus(spark, data_dir, "labels"))
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

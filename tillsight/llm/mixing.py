@@ -26,8 +26,8 @@ TARGETS = {"clean": 0.98, "low": 0.01, "toxic": 0.01}
 FEATURES = 1 << 18
 TRAINING_DOCUMENTS = 10_000
 MOST_COPIES = 1.0
-MAX_STEPS = 100
-TOLERANCE = 1e-4
+MAX_STEPS = 40
+TOLERANCE = 1e-3
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

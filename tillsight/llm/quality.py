@@ -126,6 +126,17 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= MIN_SCORE))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with the columns of ``docs``.
+
+    The verdict passes through a generator, because Spark moves a plain filter below
+    the columns it depends on and then computes their arrays again for every word.
+    """
+    judged = judge_documents(docs, labels)
+    passed = F.explode_outer(F.when(F.col("kept"), F.array(F.lit(1))))
+    return judged.withColumn("_passed", passed).where("_passed = 1").select(docs.columns)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, score and verdict for every document."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
