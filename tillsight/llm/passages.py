@@ -7,7 +7,7 @@ their first sources follow each other too; such runs compact into spans, and the
 source coordinates prove that a span repeats its source word for word.
 
 To find repeated edges without shuffling one row per word, windows travel in runs
-that share an anchor, the five-word sequence with the smallest hash in each. Equal
+that share an anchor, the three-word sequence with the smallest hash in each. Equal
 windows have equal anchors, and most anchors occur in one document only, so nearly
 all runs are dropped at once. Windows repeated inside a task's own slice of the
 corpus are settled there, so a passage in very many documents sends few rows.
@@ -26,17 +26,17 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import id_and_text, read_corpus
-from tillsight.llm.wordhash import slices, split_words, window_hashes
+from tillsight.llm.wordhash import mix, slices, split_words, window_hashes
 from tillsight.sources.shipping import ship_package
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 3
 SLICE_BYTES = 16 << 20
-WINDOW_BITS = np.uint64((1 << 48) - 1)  # beside the 64 bits of the anchor
+WINDOW_BYTES = 6  # of a window's hash, beside the eight of its anchor
 
 
 def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
-    """Runs (anchor, doc_id, at, windows) of one slice, if it has windows; null anchors mark spans already known to repeat."""
+    """Runs (anchor, doc_id, at, windows) of one slice, if it has windows; spans already known to repeat have no windows."""
     words = split_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
     count = max(0, len(owner) - WINDOW_WORDS + 1)
@@ -57,13 +57,16 @@ def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
     begins = np.r_[True, (np.diff(inside) != 1) | (np.diff(owner[inside]) != 0) | (np.diff(known.astype(np.int8)) != 0) | (anchors[1:] != anchors[:-1])]
     starts = np.flatnonzero(begins)
     offsets = np.r_[starts, len(inside)].astype(np.int32)
-    settled = pa.array(known[starts])
+    spread = mix(starts.astype(np.uint64) ^ hashes[starts])  # settled spans need no common task
+    packed = hashes.view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES].tobytes()
+    unsettled = pa.array(~known[starts]).buffers()[1]
+    windows = pa.Array.from_buffers(pa.binary(), len(starts), [unsettled, pa.py_buffer(offsets * WINDOW_BYTES), pa.py_buffer(packed)])
     columns = {
-        "anchor": pa.array(anchors[starts].view(np.int64), mask=known[starts]),
+        "anchor": pa.array(np.where(known[starts], spread, anchors[starts]).view(np.int64)),
         "doc_id": pa.array(ids[starts]),
         "at": pa.array(places[starts].astype(np.int32)),
         "length": pa.array(np.diff(offsets).astype(np.int32)),
-        "windows": pa.ListArray.from_arrays(pa.array(offsets), pa.array((hashes & WINDOW_BITS).view(np.int64)), mask=settled),
+        "windows": windows,
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -84,31 +87,35 @@ def repeated_spans(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
                 if runs is not None:
                     yield runs
 
-    runs = id_and_text(docs).where("doc_id is not null").mapInArrow(run, "anchor long, doc_id long, at int, length int, windows array<long>")
-    spread = F.coalesce("anchor", F.xxhash64("doc_id", "at"))
-    same_anchor = W.partitionBy("key")
+    runs = id_and_text(docs).where("doc_id is not null").mapInArrow(run, "anchor long, doc_id long, at int, length int, windows binary")
+    same_anchor = W.partitionBy("anchor")
     shared = (
-        runs.withColumn("key", spread)
-        .withColumns({"least": F.min("doc_id").over(same_anchor), "most": F.max("doc_id").over(same_anchor)})
-        .where("anchor is null or least < most")
+        runs.withColumns({"least": F.min("doc_id").over(same_anchor), "most": F.max("doc_id").over(same_anchor)})
+        .where("windows is null or least < most")
     )
-    edges = shared.select("key", "doc_id", "at", "length", F.posexplode_outer("windows").alias("step", "window"))
-    sources = W.partitionBy("key", "window").orderBy("doc_id", "at")
+    each = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.substring("windows", k * WINDOW_BYTES + 1, F.lit(WINDOW_BYTES)))
+    steps = F.posexplode_outer(F.when(F.col("windows").isNotNull(), each))
+    edges = shared.select("anchor", "doc_id", "at", "length", steps.alias("step", "window"))
+    sources = W.partitionBy("anchor", "window").orderBy("doc_id", "at")
     source = F.first(F.struct("doc_id", "at")).over(sources)
     place = F.col("at") + F.coalesce("step", F.lit(0))
     found = (
-        edges.select("doc_id", place.alias("at"), F.when(F.col("window").isNull(), F.col("length")).otherwise(1).alias("length"), "window", "key")
+        edges.select("doc_id", place.alias("at"), F.when(F.col("window").isNull(), F.col("length")).otherwise(1).alias("length"), "window", "anchor")
         .withColumn("source", F.when(F.col("window").isNotNull(), source))
         .where("source is null or source.doc_id < doc_id")
         .select("doc_id", "at", "length", "source.doc_id", "source.at")
         .toDF("doc_id", "at", "length", "source_id", "source_at")
     )
-    path = F.struct("source_id", (F.col("source_at") - F.col("at")).alias("shift"))
-    in_path = W.partitionBy("doc_id", "path").orderBy("at")
-    islands = found.withColumn("path", path).withColumn("island", F.col("at") - F.row_number().over(in_path))
-    compact = islands.where("source_id is not null").groupBy("doc_id", "path", "island").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("length"))
-    settled = found.where("source_id is null")
-    return compact.select("doc_id", "at", "length", "path.source_id", (F.col("at") + F.col("path.shift")).alias("source_at")).union(settled)
+    shift = F.col("source_at") - F.col("at")
+    in_path = W.partitionBy("doc_id", "source_id", "shift").orderBy("at")
+    run_start = F.when(F.col("source_id").isNull(), F.col("at")).otherwise(F.col("at") - F.row_number().over(in_path))
+    spans = (
+        found.withColumn("shift", shift)
+        .withColumn("run_start", run_start)
+        .groupBy("doc_id", "source_id", "shift", "run_start")
+        .agg(F.min("at").alias("at"), F.sum("length").cast("int").alias("length"))
+    )
+    return spans.select("doc_id", "at", "length", "source_id", (F.col("at") + F.col("shift")).alias("source_at"))
 
 
 def remove_repeats(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
