@@ -37,11 +37,11 @@ def test_quarantine_and_clean_cover_every_sale(spark, odd_dir):
 
 
 def test_quality_report_matches_sql(spark, odd_dir):
-    report = ingest.purchase_quality_gate(spark, odd_dir)
+    report = ingest.purchase_quality_report(spark, odd_dir)
     cols = ["rule_order", "rule", "violations", "passed"]
     assert spark_rows(report, cols) == duck_rows(duck(odd_dir), ingest.QUALITY_REPORT_SQL, cols)
     with pytest.raises(ingest.QualityGateError, match="duplicate_rows"):
-        ingest.purchase_quality_gate(spark, odd_dir, enforce=True)
+        ingest.purchase_quality_gate(spark, odd_dir)
 
 
 def _rows(spark, rows):

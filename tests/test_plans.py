@@ -67,9 +67,25 @@ def test_top_customers_limit_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan.split("Exchange", 1)[1]
 
 
-def test_hot_customers_are_salted_in_the_fact_join(spark, small_dir):
-    from tillsight.config import JoinSplit, Settings
+def test_hot_customers_are_split_in_the_fact_join(spark, small_dir):
+    """One customer gets most purchases; adaptive execution splits them and no row is lost."""
     from tillsight.plans import star
 
-    fact = star.star_schema(spark, small_dir, Settings(joins=JoinSplit(hot_key_rows=20, salts=8)))["fact"]
-    assert "_salt" in _plan(fact)
+    tables = star.star_schema(spark, small_dir)
+    hot = tables["clean"].withColumn("customer_id", F.when(F.col("txn_id") % 3 > 0, "CUST-00000").otherwise(F.col("customer_id")))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = hot.repartition(8).join(tables["customer_dimension"], "customer_id")
+        assert len(joined.collect()) == hot.count()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -99,15 +99,3 @@ def test_many_edges_match_single_column_edges(spark, monkeypatch):
     assert many["b"] == pytest.approx(expected.tolist())
     monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 10)
     assert ranking.exact_quantile_edges_many(df, ["a", "b"]) == many
-
-
-def test_salted_fact_join_keeps_rows(spark, small_dir):
-    from tillsight.config import JoinSplit, Settings
-
-    plain = star.star_schema(spark, small_dir)["fact"]
-    salted = star.star_schema(spark, small_dir, Settings(joins=JoinSplit(hot_key_rows=20, salts=8)))["fact"]
-    assert spark_rows(plain) == spark_rows(salted)
-    from tillsight.operators import joins
-
-    feats = star.clean_features(spark, small_dir)
-    assert "CUST-00000" in joins.hot_keys(feats, "customer_id", "frequency", 20)

@@ -52,6 +52,21 @@ def test_scoring_stream_equals_batch(spark, odd_dir):
     assert spark_rows(streamed) == spark_rows(batch, streamed.columns)
 
 
+def test_late_requests_are_scored_once(spark, small_dir, tmp_path):
+    """The oldest requests arrive in the last file, one of them for the second time."""
+    requests = spark.read.parquet(f"{small_dir}/scoring_requests.parquet").dropDuplicates(["request_id"])
+    late = requests.orderBy("requested_at").limit(3)
+    rest = requests.join(late.select("request_id"), "request_id", "left_anti").select(requests.columns)
+    folder = str(tmp_path)
+    for name in ("segment_models", "segment_centroids"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rest.union(late.limit(1)).coalesce(1).write.parquet(f"{folder}/scoring_requests.parquet")
+    scoring_stream.scoring_stream(spark, folder)
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/scoring_requests.parquet")
+    scored = scoring_stream.scoring_stream(spark, folder)
+    assert sorted(r[0] for r in scored.select("request_id").collect()) == sorted(r[0] for r in requests.select("request_id").collect())
+
+
 def test_quality_monitor_counts(spark, small_dir):
     got = monitor_stream.streaming_quality_monitor(spark, small_dir)
     raw = spark.read.parquet(f"{small_dir}/purchases.parquet")

@@ -72,18 +72,6 @@ class SequenceSplit:
     broadcast_max_rows: int = 200_000
 
 
-@dataclass(frozen=True)
-class JoinSplit:
-    """When a customer's purchases are spread over several join tasks.
-
-    A customer with more clean purchases than ``hot_key_rows`` is salted
-    over ``salts`` buckets in the fact join.
-    """
-
-    hot_key_rows: int = 1_000_000
-    salts: int = 64
-
-
 @dataclass(frozen=True)
 class StateLayout:
     """Hash buckets of the stored state tables that upserts maintain."""
@@ -147,7 +135,6 @@ class Settings:
     rules: IngestRules = field(default_factory=IngestRules)
     adjustment: UnitAdjustment = field(default_factory=UnitAdjustment)
     sequence: SequenceSplit = field(default_factory=SequenceSplit)
-    joins: JoinSplit = field(default_factory=JoinSplit)
     state: StateLayout = field(default_factory=StateLayout)
     kmeans: KMeansParams = field(default_factory=KMeansParams)
     strategy: StrategyLabels = field(default_factory=StrategyLabels)

@@ -14,7 +14,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillsight.sources.storage import cut_lineage
 
@@ -177,13 +176,3 @@ def bin_label(value: Column, edges: list[float] | None) -> Column:
     arr = F.array(*[F.lit(float(e)) for e in distinct])
     below = F.size(F.filter(arr, lambda e: e < value.cast("double")))
     return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(F.greatest(below - 1, F.lit(0)).cast("int"))
-
-
-DECILE_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("recency_decile", T.IntegerType()),
-        T.StructField("frequency_decile", T.IntegerType()),
-        T.StructField("monetary_decile", T.IntegerType()),
-    ]
-)

@@ -156,9 +156,9 @@ def purchase_quality_gate(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULT,
-    enforce: bool = False,
+    enforce: bool = True,
 ) -> DataFrame:
-    """Write the quality report and return it; with ``enforce`` raise on a failed rule."""
+    """Write the quality report, then raise if a rule failed; without ``enforce`` return the report."""
     tables = storage.store(spark, output_dir)
     tables.write("quality_report", quality_report(read_purchases(spark, data_dir), settings).coalesce(1))
     report = tables.read("quality_report")
@@ -167,6 +167,11 @@ def purchase_quality_gate(
     return report
 
 
+def purchase_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the quality gate, which lets the run go on."""
+    return purchase_quality_gate(spark, data_dir, enforce=False)
+
+
 def feed_file_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Share of each feed file's raw rows that break an ingest validity rule."""
     raw = read_purchases(spark, data_dir)

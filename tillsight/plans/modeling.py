@@ -70,6 +70,9 @@ def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return z
 
 
+SILHOUETTE_COLUMNS = "k int, score double"
+
+
 @dataclass
 class Sweep:
     """Fits of every candidate k over one scaled customer table."""
@@ -80,21 +83,14 @@ class Sweep:
     customers: int
 
 
-_SWEEPS: dict[tuple, Sweep] = {}
-
-
 def model_sweep(spark: SparkSession, data_dir: str, settings: Settings, ks: list[int]) -> Sweep:
-    """Fit (or reuse) k-means runs for ``ks``, ten k-means++ restarts each."""
+    """Fit k-means runs for ``ks``, ten k-means++ restarts each."""
     params = settings.kmeans
-    key = (id(spark), data_dir, settings, tuple(ks))
-    if key in _SWEEPS:
-        return _SWEEPS[key]
     z, scaling = scaled_customers(spark, data_dir, settings)
     points = kmeans.prepare_points(z, list(FEATURES), "customer_id")
     fits = kmeans.fit_many(points, len(FEATURES), [k for k in ks if k > 1], params.restarts, params.seed, params.max_iter, params.tol)
     sweep = Sweep(z, scaling, fits, points.count())
     points.unpersist()
-    _SWEEPS[key] = sweep
     return sweep
 
 
@@ -108,17 +104,9 @@ def labelled(z: DataFrame, centers: np.ndarray, name: str = "cluster") -> DataFr
     return z.withColumn(name, seg.nearest_cluster(points, {i: tuple(c) for i, c in enumerate(centers)}))
 
 
-def cached_or_fitted(spark: SparkSession, data_dir: str, settings: Settings, k: int) -> Sweep:
-    """A model-selection sweep already fitted in this session, or fits for ``k`` alone."""
-    full = (id(spark), data_dir, settings, tuple(all_ks(settings)))
-    if full in _SWEEPS:
-        return _SWEEPS[full]
-    return model_sweep(spark, data_dir, settings, [k])
-
-
 def kmeans_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Label every customer with the best of ten k-means++ restarts at k."""
-    sweep = cached_or_fitted(spark, data_dir, settings, settings.kmeans.k)
+    sweep = model_sweep(spark, data_dir, settings, [settings.kmeans.k])
     best = sweep.result.best(settings.kmeans.k)
     return labelled(sweep.z, best.centers).select("customer_id", F.col("cluster").cast("int"))
 
@@ -138,7 +126,7 @@ def elbow_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def silhouette_table(spark: SparkSession, sweep: Sweep, settings: Settings, output_dir: str | None = None) -> list[tuple[int, float]]:
-    """Exact silhouette of each candidate k's best labels; labels are written too."""
+    """Exact silhouette of each candidate k's best labels; labels and scores are written too."""
     ks = list(settings.kmeans.silhouette_ks)
     z = sweep.z
     for i, k in enumerate(ks):
@@ -150,23 +138,15 @@ def silhouette_table(spark: SparkSession, sweep: Sweep, settings: Settings, outp
     scores, _ = sil.exact_silhouettes(points, len(FEATURES), ks)
     points.unpersist()
     z.unpersist()
-    return list(zip(ks, scores))
-
-
-_SILHOUETTES: dict[tuple, list[tuple[int, float]]] = {}
-
-
-def silhouette_scores(spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> list[tuple[int, float]]:
-    key = (id(spark), data_dir, settings)
-    if key not in _SILHOUETTES:
-        sweep = model_sweep(spark, data_dir, settings, all_ks(settings))
-        _SILHOUETTES[key] = silhouette_table(spark, sweep, settings, output_dir)
-    return _SILHOUETTES[key]
+    table = [(k, float(score)) for k, score in zip(ks, scores)]
+    tables.write("silhouette_scores", spark.createDataFrame(table, SILHOUETTE_COLUMNS).coalesce(1))
+    return table
 
 
 def silhouette_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Exact mean silhouette of the best k-means labels for each candidate k."""
-    return spark.createDataFrame(silhouette_scores(spark, data_dir, settings, output_dir), "k int, score double")
+    sweep = model_sweep(spark, data_dir, settings, list(settings.kmeans.silhouette_ks))
+    return spark.createDataFrame(silhouette_table(spark, sweep, settings, output_dir), SILHOUETTE_COLUMNS)
 
 
 def pick_k(scores: list[tuple[int, float]], min_k: int) -> tuple[int, int, float]:
@@ -176,7 +156,8 @@ def pick_k(scores: list[tuple[int, float]], min_k: int) -> tuple[int, int, float
 
 
 def choose_k(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    k, best_k, best_score = pick_k(silhouette_scores(spark, data_dir, settings), settings.kmeans.min_k)
+    sweep = model_sweep(spark, data_dir, settings, list(settings.kmeans.silhouette_ks))
+    k, best_k, best_score = pick_k(silhouette_table(spark, sweep, settings), settings.kmeans.min_k)
     return spark.createDataFrame([(k, best_k, float(best_score))], "k int, best_k int, best_score double")
 
 
@@ -193,7 +174,7 @@ def trained_model(sweep: Sweep, k: int, model_id: int) -> seg.SegmentModel:
 
 def train_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, model_id: int) -> tuple[DataFrame, seg.SegmentModel, str]:
     sweep = model_sweep(spark, data_dir, settings, all_ks(settings))
-    k, _, _ = pick_k(silhouette_scores(spark, data_dir, settings, output_dir), settings.kmeans.min_k)
+    k, _, _ = pick_k(silhouette_table(spark, sweep, settings, output_dir), settings.kmeans.min_k)
     model = trained_model(sweep, k, model_id)
     root = storage.output_root(spark, output_dir)
     folder = model_store.save(spark, model, f"{root}/trained_model", dt.datetime.now())
@@ -264,7 +245,7 @@ def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str |
     clean = ingest.purchase_ingest(spark, data_dir, output_dir, settings)
     # The published rows must pass every rule; the raw feed's own report is
     # written by the gate job without stopping the run.
-    ingest.purchase_quality_gate(spark, data_dir, output_dir, settings)
+    ingest.purchase_quality_gate(spark, data_dir, output_dir, settings, enforce=False)
     report = ingest.quality_report(clean, settings, row_columns=list(clean.columns))
     ingest.enforce_quality_gate(report.collect())
     _, model, _ = train_segment_model(spark, data_dir, output_dir, settings, model_id=1)
@@ -287,7 +268,7 @@ def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str |
         counts.append((name, tables.read(name).count()))
     for name in ("Transactions", "Cluster_Summary", "Customer_Segments"):
         source = {"Transactions": "fact", "Cluster_Summary": "cluster_summary", "Customer_Segments": "customer_dimension"}[name]
-        tables.write(f"bi/{name}", tables.read(source), fmt="csv", options={"header": "true"})
+        tables.write(f"bi/{name}", tables.read(source), fmt="csv", options=storage.CSV_OPTIONS)
     lines = segments.report_lines(profiles)
     tables.write("segment_report", lines.orderBy("line_no").select("line").coalesce(1), fmt="text")
     counts.append(("segment_report", lines.count()))

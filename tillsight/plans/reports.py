@@ -18,7 +18,7 @@ from tillsight.plans import star as star_plans
 from tillsight.plans.features import CUSTOMER_FEATURES_SQL, clean_features, monthly_snapshots
 from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
 from tillsight.plans.segments import assign_features, load_latest_model
-from tillsight.plans.star import customer_dim, region_dim, sized_broadcast, star_schema, with_deciles
+from tillsight.plans.star import customer_dim, region_dim, star_schema, with_deciles
 from tillsight.sources import storage
 from tillsight.sources.tables import read_purchases, read_region_facts
 
@@ -196,7 +196,7 @@ def region_spend_per_capita(spark: SparkSession, data_dir: str, settings: Settin
     )
     spc = F.col("spend").cast("double") / F.col("population").cast("double")
     return (
-        sized_broadcast(regions)
+        regions
         .join(per_region, "region", "left")
         .select(
             "region",
@@ -217,7 +217,7 @@ def monetary_by_region_cluster(spark: SparkSession, data_dir: str, settings: Set
     names = star["region_dimension"].select("region_id", "region")
     return (
         star["fact"]
-        .join(sized_broadcast(names), "region_id")
+        .join(names, "region_id")
         .groupBy("region", "cluster")
         .agg(
             F.sum("total_spend").cast("decimal(38,2)").alias("spend"),

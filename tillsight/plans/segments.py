@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillsight.config import DEFAULT, FEATURES, Settings
 from tillsight.operators import segments as seg
@@ -177,7 +176,8 @@ def segment_model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
     """Save the latest model, load it back, and list it per cluster and feature."""
     model = load_latest_model(spark, data_dir)
     folder = storage.output_root(spark, output_dir) + "/segment_model"
-    path = model_store.save(spark, model, folder)
+    trained_at = read_segment_models(spark, data_dir).where(F.col("model_id") == model.model_id).first()["trained_at"]
+    path = model_store.save(spark, model, folder, trained_at)
     return model_store.as_rows(spark, model_store.load(spark, path))
 
 
@@ -259,16 +259,6 @@ def top_customers_by_monetary(spark: SparkSession, data_dir: str, settings: Sett
     )
 
 
-SCORED_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("model_id", T.LongType()),
-        T.StructField("cluster", T.IntegerType()),
-    ]
-)
-
-
 def _feature_value(name: str) -> str:
     i = f"list_position(m.feature_names, '{name}')"
     return f"c.center[{i}] * m.feature_stds[{i}] + m.feature_means[{i}]"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, FEATURES, Settings
 from tillsight.functions.purchase import normalized
-from tillsight.operators import joins, ranking
+from tillsight.operators import ranking
 from tillsight.operators import segments as seg
 from tillsight.plans import segments as segment_plans
 from tillsight.plans.features import CUSTOMER_FEATURES_SQL, clean_features
@@ -32,8 +32,6 @@ from tillsight.plans.segments import (
 from tillsight.sources import storage
 from tillsight.sources.tables import read_purchases, read_region_facts
 
-BROADCAST_DIMENSION_ROWS = 1_000_000
-
 FACT_COLUMNS = (
     "txn_id",
     "customer_id",
@@ -69,11 +67,6 @@ CUSTOMER_DIM_COLUMNS = (
 )
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 
 
@@ -126,7 +119,7 @@ def region_dim(clean: DataFrame, facts: DataFrame, settings: Settings) -> DataFr
     if clash:
         raise ValueError(f"region facts name region {clash[0]['region']!r} more than once")
     keyed = first_appearance_keys(clean, "region", "region_id", settings.keys.region_base)
-    return keyed.join(sized_broadcast(facts), "region", "inner").select("region", "region_id", "population", "gdp_per_capita")
+    return keyed.join(facts, "region", "inner").select("region", "region_id", "population", "gdp_per_capita")
 
 
 def region_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -165,20 +158,12 @@ def assemble_fact(
 ) -> DataFrame:
     """Join clean purchases to the three dimensions.
 
-    Product and region dimensions are broadcast behind a size check. The
-    customer dimension grows with the data and joins by shuffle; customers
-    whose purchase count marks them as hot (a bounded list) are salted over
-    several tasks, so a walk-in account never lands in one task.
+    Spark broadcasts a dimension when its size in bytes allows it. In a shuffle
+    join its adaptive execution splits the rows of a hot key, such as the walk-in
+    account or a bestseller, over several tasks.
     """
     cust = customers.select(*CUSTOMER_DIM_COLUMNS)
-    split = settings.joins
-    hot = joins.hot_keys(customers, "customer_id", "frequency", split.hot_key_rows)
-    with_customer = joins.salted_join(clean, cust, "customer_id", hot or [], split.salts, "txn_id")
-    return (
-        with_customer.join(sized_broadcast(products), "product", "inner")
-        .join(sized_broadcast(regions), "region", "inner")
-        .select(*FACT_COLUMNS)
-    )
+    return clean.join(cust, "customer_id").join(products, "product").join(regions, "region").select(*FACT_COLUMNS)
 
 
 def star_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
@@ -241,7 +226,7 @@ def region_row_loss_audit(spark: SparkSession, data_dir: str, settings: Settings
     facts = read_region_facts(spark, data_dir).select(normalized("region").alias("region")).distinct().withColumn("has_facts", F.lit(True))
     counts = clean.groupBy("region").agg(F.count(F.lit(1)).alias("purchase_rows"))
     return (
-        counts.join(sized_broadcast(facts), "region", "left")
+        counts.join(facts, "region", "left")
         .withColumn("has_facts", F.coalesce(F.col("has_facts"), F.lit(False)))
         .withColumn("dropped_rows", F.when(F.col("has_facts"), F.lit(0)).otherwise(F.col("purchase_rows")).cast("long"))
         .select("region", "purchase_rows", "has_facts", "dropped_rows")
@@ -262,8 +247,8 @@ def bi_table_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     counts = []
     for name, df in exports.items():
-        tables.write(f"bi/{name}", df, fmt="csv", options={"header": "true"})
-        back = tables.read(f"bi/{name}", fmt="csv", options={"header": "true"})
+        tables.write(f"bi/{name}", df, fmt="csv", options=storage.CSV_OPTIONS)
+        back = tables.read(f"bi/{name}", fmt="csv", options=storage.CSV_OPTIONS)
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_KEY = "spark.tillsight.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+#: Spark trims values by default, but ids are compared exactly.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,7 +61,8 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tillsight-output"
+    shared = spark.conf.get(CHECKPOINT_DIR_KEY, None) or checkpoint_dir(spark)  # the latter differs between sessions
+    return shared.rstrip("/") + "/tillsight-output"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 The event time is the start of the purchase month. A month's totals are
 emitted once the watermark (latest month seen minus the allowance) passes
 it; rows for an already closed month are dropped by the watermark. Rows are
-validated and normalized as in ingest but not de-duplicated: the stream
-reports what arrived in time.
+validated and normalized as in ingest, and a sale that is delivered again counts
+once: the stream reports what arrived in time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tillsight.streaming.common import job_root, read_stream, run_to_end
 def closed_month_spend(raw: DataFrame, settings: Settings, allowance: str) -> DataFrame:
     valid = ops.enrich(ops.accepted(raw, settings.rules), settings.adjustment)
     return (
-        valid.withColumn("_month", F.to_timestamp(F.trunc("purchase_date", "month")))
+        valid.dropDuplicates(["txn_id"])
+        .withColumn("_month", F.to_timestamp(F.trunc("purchase_date", "month")))
         .withWatermark("_month", allowance)
         .groupBy("_month", "region")
         .agg(
