@@ -23,7 +23,7 @@ from tillsight.llm.text import words
 from tillsight.sources.storage import cut_lineage
 
 TARGETS = {"clean": 0.98, "low": 0.01, "toxic": 0.01}
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 TRAINING_DOCUMENTS = 10_000
 MOST_COPIES = 1.0
 MAX_STEPS = 40
