@@ -8,12 +8,16 @@ as documents often carry a one-line notice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import read_corpus
 from tillsight.llm.licence_texts import FULL_TEXTS, NAMES
 
+COPYRIGHT_MARKS = ("copyright", "(c)", "©", "all rights reserved")
 COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}©\n]*(copyright\b|\(c\)|©|all rights reserved).*$"
 
 #: Spellings that mean the same in a licence, after case and punctuation are gone.
@@ -40,25 +44,40 @@ NOTICE_START = r"^(this (work|document|text|software|project|file) is )?(license
 MOST_CHARACTERS = 2 * max(map(len, FULL_TEXTS.values()))
 
 
-def with_canonical(texts: DataFrame) -> DataFrame:
-    """Adds ``form``, the words of ``text`` in canonical form; drops rows too long to be a licence."""
-    form = F.col("_plain")
-    for spelling, usual in EQUIVALENT.items():
-        form = F.regexp_replace(form, rf"\b{spelling}\b", usual)
-    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), COPYRIGHT_LINES, ""), r"[^\p{L}\p{N}]+", " ")
-    return (
-        texts.withColumn("_plain", F.btrim(plain))
-        .where(F.length("_plain").between(1, MOST_CHARACTERS))
-        .withColumn("form", F.regexp_replace(form, NOTICE_START, ""))
-        .drop("_plain")
+def _plain(line: Column) -> Column:
+    """Lower-cased words of one line, none for a copyright line."""
+    marked = reduce(or_, (F.contains(line, F.lit(mark)) for mark in COPYRIGHT_MARKS))
+    without = F.when(marked, F.regexp_replace(line, COPYRIGHT_LINES, "")).otherwise(line)
+    return F.btrim(F.regexp_replace(without, r"[^\p{L}\p{N}]+", " "))
+
+
+def with_digests(texts: DataFrame) -> DataFrame:
+    """One row for each text as a whole, as ``line`` 0, and for each of its lines, with the ``digest`` of the canonical form.
+
+    Rows without a word or too long to be a licence are dropped. Each line is made
+    plain once, and the plain lines make up the whole text. Spellings are replaced
+    between double spaces, so that neighbours don't share one.
+    """
+    lines = F.transform(F.split(F.lower(F.col("text").cast("string")), "\n"), _plain)
+    whole = F.array_join(F.filter("_lines", lambda line: line != ""), " ")
+    units = (
+        texts.withColumn("_lines", lines)
+        .select(*(c for c in texts.columns if c != "text"), F.posexplode_outer(F.concat(F.array(whole), "_lines")).alias("line", "_unit"))
+        .where(F.length("_unit").between(1, MOST_CHARACTERS))
     )
+    spaced = lambda text: f" {text.replace(' ', '  ')} "
+    form = F.concat(F.lit(" "), F.replace("_unit", F.lit(" "), F.lit("  ")), F.lit(" "))
+    for spelling, usual in EQUIVALENT.items():
+        form = F.replace(form, F.lit(spaced(spelling)), F.lit(spaced(usual)))
+    form = F.regexp_replace(F.btrim(F.replace(form, F.lit("  "), F.lit(" "))), NOTICE_START, "")
+    return units.withColumn("digest", F.coalesce(F.sha2(form, 256), F.lit(""))).drop("_unit")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, digest) of every known full text and notice; a fixed small table."""
     rows = [*FULL_TEXTS.items(), *((licence, name) for licence, names in NAMES.items() for name in names)]
     known = spark.createDataFrame(rows, "licence string, text string")
-    return with_canonical(known).select("licence", F.sha2("form", 256).alias("digest")).distinct()
+    return with_digests(known).where("line = 0").select("licence", "digest").distinct()
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -67,11 +86,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Null and empty texts match nothing. Repeated rows repeat their matches, and a
     document of one line that is a notice matches as a whole and as line 1.
     """
-    text = F.col("text").cast("string")
-    units = docs.select("doc_id", F.posexplode_outer(F.concat(F.array(text), F.split(text, "\n"))).alias("line", "text"))
     known = F.broadcast(known_licences(docs.sparkSession))  # as many rows as licence_texts lists
-    looked_up = with_canonical(units).withColumn("digest", F.sha2("form", 256))
-    return looked_up.join(known, "digest").select("doc_id", "line", "licence")
+    return with_digests(docs.select("doc_id", "text")).join(known, "digest").select("doc_id", "line", "licence")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
