@@ -160,3 +160,19 @@ def test_mllib_fit_agrees_with_shared_pass_engine(spark, small_dir):
     ours = modeling.model_sweep(spark, small_dir, modeling.DEFAULT, modeling.all_ks(modeling.DEFAULT)).result.best(4)
     assert ours.cost <= mllib.cost * 1.02
     assert mllib.counts.sum() == z.count()
+
+
+def test_requests_are_scored_with_the_trained_model(spark, small_dir, tmp_path):
+    rows = modeling.train_and_score(spark, small_dir, str(tmp_path)).collect()
+    requests = {r["request_id"]: r for r in segments.read_scoring_requests(spark, small_dir).collect()}
+    assert sorted(r["request_id"] for r in rows) == sorted(requests)
+    centers = {r["cluster"]: tuple(r["center"]) for r in rows if r["cluster"] is not None}
+    assert len(set(centers.values())) == len(centers)
+    stds = np.array(modeling.scaled_customers(spark, small_dir, Settings())[1].stds)
+    for row in rows:
+        values = [requests[row["request_id"]][f] for f in FEATURES]
+        if None in values:
+            assert row["cluster"] is None and row["center"] is None
+            continue
+        away = {c: float(np.sum(((np.array(values, float) - center) / stds) ** 2)) for c, center in centers.items()}
+        assert away[row["cluster"]] <= min(away.values()) + 1e-9

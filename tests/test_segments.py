@@ -152,3 +152,16 @@ def test_profile_family_matches_sql(spark, small_dir):
     ]:
         got = job(spark, small_dir)
         assert rounded(spark_rows(got)) == rounded(duck_rows(con, sql, got.columns)), job.__name__
+
+
+def test_feature_drift_of_requests(spark, small_dir):
+    model = jobs.load_latest_model(spark, small_dir)
+    requests = jobs.scoring_input(jobs.read_scoring_requests(spark, small_dir)).collect()
+    report = jobs.feature_drift_report(spark, small_dir).collect()
+    assert len(report) == 2 * len(model.feature_names)
+    for row in (r for r in report if r["population"] == "requests"):
+        values = [float(v) for r in requests if (v := r[MODEL_FEATURE_COLUMNS[row["feature"]]]) is not None]
+        assert (row["filled"], row["missing"]) == (len(values), len(requests) - len(values))
+        assert row["mean"] == pytest.approx(np.mean(values)) and row["std"] == pytest.approx(np.std(values))
+        at = model.feature_names.index(row["feature"])
+        assert row["mean_shift"] == pytest.approx((np.mean(values) - model.means[at]) / (model.stds[at] or 1.0))

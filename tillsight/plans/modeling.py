@@ -190,6 +190,28 @@ def segment_model_train(spark: SparkSession, data_dir: str, output_dir: str | No
     return labels
 
 
+def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Train and save a model on all purchases, then place the scoring requests with the saved model.
+
+    ``center`` is the centroid of the request's cluster in original units. A request
+    that lacks a feature has neither cluster nor center.
+    """
+    _, _, folder = train_segment_model(spark, data_dir, output_dir, settings, model_id=1)
+    model = model_store.load(spark, folder)
+    missing = F.lit(None).cast("double")
+    requests = segments.read_scoring_requests(spark, data_dir)
+    requests = requests.withColumns({f: F.nanvl(F.col(f).cast("double"), missing) for f in FEATURES})
+    place = {MODEL_FEATURE_COLUMNS[name]: i for i, name in enumerate(model.feature_names)}
+    centers = [
+        F.array(*(F.lit(float(model.centers[c][place[f]] * model.stds[place[f]] + model.means[place[f]])) for f in FEATURES))
+        for c in range(len(model.centers))
+    ]
+    scored = segments.score_requests(requests, model).withColumn("center", F.get(F.array(*centers), F.col("cluster")))
+    tables = storage.store(spark, output_dir)
+    tables.write("scored_with_trained_model", scored.select("request_id", "customer_id", "cluster", "center"))
+    return tables.read("scored_with_trained_model")
+
+
 CENTROID_Z_SCHEMA = T.StructType(
     [T.StructField("cluster", T.IntegerType())]
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]

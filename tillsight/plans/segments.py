@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import DEFAULT, FEATURES, Settings
+from tillsight.config import DEFAULT, FEATURES, MODEL_FEATURE_COLUMNS, Settings
 from tillsight.operators import segments as seg
 from tillsight.plans.features import (
     CUSTOMER_FEATURES_SQL,
@@ -172,6 +172,45 @@ def segment_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     return tables.read("scored_requests")
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Compare each model feature of today's customers and of the requests with the latest model's training data.
+
+    NaN counts as missing. ``mean_shift`` is in standard deviations of the training data.
+    """
+    model = load_latest_model(spark, data_dir)
+    populations = {
+        "customers": clean_features(spark, data_dir, settings),
+        "requests": scoring_input(read_scoring_requests(spark, data_dir)),
+    }
+    missing = F.lit(None).cast("double")
+    parts = []
+    for population, rows in populations.items():
+        cells = [
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.lit(float(mean)).alias("model_mean"),
+                F.lit(float(std)).alias("model_std"),
+                F.nanvl(F.col(MODEL_FEATURE_COLUMNS[name]).cast("double"), missing).alias("value"),
+            )
+            for name, mean, std in zip(model.feature_names, model.means, model.stds)
+        ]
+        parts.append(rows.select(F.lit(population).alias("population"), F.inline(F.array(*cells))))
+    unit = F.when(F.col("model_std") == 0, 1.0).otherwise(F.col("model_std"))
+    return (
+        parts[0]
+        .union(parts[1])
+        .groupBy("population", "feature", "model_mean", "model_std")
+        .agg(
+            F.count("value").alias("filled"),
+            F.count_if(F.col("value").isNull()).alias("missing"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std"),
+        )
+        .withColumn("mean_shift", (F.col("mean") - F.col("model_mean")) / unit)
+        .select("population", "feature", "filled", "missing", "mean", "std", "model_mean", "model_std", "mean_shift")
+    )
+
+
 def segment_model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the latest model, load it back, and list it per cluster and feature."""
     model = load_latest_model(spark, data_dir)
