@@ -99,6 +99,17 @@ def test_repeated_passages_are_removed(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == want
 
 
+def test_rows_of_one_document_keep_their_own_words(spark):
+    word = lambda kind, count: " ".join(f"{kind}{k}" for k in range(count))
+    shared, own, other = word("s", 20), word("o", 40), word("p", 60)
+    texts = [(1, shared), (7, f"{shared} {own}"), (7, f"{shared} {own}"), (7, f"{shared} {other}"), (7, f"{other} {own}")]
+    want = sorted([(1, shared), (7, own), (7, own), (7, other), (7, f"{other} {own}")])
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for parts, slice_bytes in ((1, passages.SLICE_BYTES), (5, 1)):  # settled in one slice, and across slices
+        got = passages.remove_repeats(docs.repartition(parts), slice_bytes).collect()
+        assert sorted((r.doc_id, r.text) for r in got) == want
+
+
 def test_passages_of_an_empty_table(spark):
     assert passages.remove_repeats(frame(spark, ["a"]).limit(0)).count() == 0
 

@@ -11,6 +11,9 @@ that share an anchor, the three-word sequence with the smallest hash in each. Eq
 windows have equal anchors, and most anchors occur in one document only, so nearly
 all runs are dropped at once. Windows repeated inside a task's own slice of the
 corpus are settled there, so a passage in very many documents sends few rows.
+
+Rows that share a doc_id are one document. A position counts words from a start that
+depends on the row's text, so different rows have positions of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -35,6 +39,11 @@ SLICE_BYTES = 16 << 20
 WINDOW_BYTES = 6  # of a window's hash, beside the eight of its anchor
 
 
+def _row_start(text: bytes) -> int:
+    """Position of a text's first word: 31 bits of its digest, above 32 bits for the words."""
+    return (xxhash.xxh3_64_intdigest(text) >> 33) << 32
+
+
 def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
     """Runs (anchor, doc_id, at, windows) of one slice, if it has windows; spans already known to repeat have no windows."""
     words = split_words(texts)
@@ -42,7 +51,8 @@ def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
     count = max(0, len(owner) - WINDOW_WORDS + 1)
     hashes = window_hashes(words.hashes, WINDOW_WORDS)
     inside = np.flatnonzero(owner[:count] == owner[WINDOW_WORDS - 1 :][:count])
-    places = inside - words.first[owner[inside]]
+    row_starts = np.fromiter((_row_start(text.as_py()) for text in texts.cast(pa.large_binary())), np.int64, len(texts))
+    places = inside - words.first[owner[inside]] + row_starts[owner[inside]]
     ids, hashes = doc_ids[owner[inside]], hashes[inside]
     if not len(inside):
         return None
@@ -64,7 +74,7 @@ def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
     columns = {
         "anchor": pa.array(np.where(known[starts], spread, anchors[starts]).view(np.int64)),
         "doc_id": pa.array(ids[starts]),
-        "at": pa.array(places[starts].astype(np.int32)),
+        "at": pa.array(places[starts]),
         "length": pa.array(np.diff(offsets).astype(np.int32)),
         "windows": windows,
     }
@@ -74,8 +84,8 @@ def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
 def repeated_spans(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """(doc_id, at, length, source_id, source_at): runs of windows that a smaller doc_id also has.
 
-    ``at`` counts words from 0, ``length`` counts windows. The source is null where
-    the repeat was settled inside one slice of the corpus.
+    ``at`` counts words from the row's start, ``length`` counts windows. The source is
+    null where the repeat was settled inside one slice of the corpus.
     """
     ship_package(docs.sparkSession)
 
@@ -87,7 +97,7 @@ def repeated_spans(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
                 if runs is not None:
                     yield runs
 
-    runs = id_and_text(docs).where("doc_id is not null").mapInArrow(run, "anchor long, doc_id long, at int, length int, windows binary")
+    runs = id_and_text(docs).where("doc_id is not null").mapInArrow(run, "anchor long, doc_id long, at long, length int, windows binary")
     same_anchor = W.partitionBy("anchor")
     shared = (
         runs.withColumns({"least": F.min("doc_id").over(same_anchor), "most": F.max("doc_id").over(same_anchor)})
@@ -108,12 +118,12 @@ def repeated_spans(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     )
     shift = F.col("source_at") - F.col("at")
     in_path = W.partitionBy("doc_id", "source_id", "shift").orderBy("at")
-    run_start = F.when(F.col("source_id").isNull(), F.col("at")).otherwise(F.col("at") - F.row_number().over(in_path))
+    run_start = F.when(F.col("source_id").isNull(), F.col("at")).otherwise(F.col("at") - F.dense_rank().over(in_path))
     spans = (
         found.withColumn("shift", shift)
         .withColumn("run_start", run_start)
         .groupBy("doc_id", "source_id", "shift", "run_start")
-        .agg(F.min("at").alias("at"), F.sum("length").cast("int").alias("length"))
+        .agg(F.min("at").alias("at"), (F.max(F.col("at") + F.col("length")) - F.min("at")).cast("int").alias("length"))  # equal rows give equal spans
     )
     return spans.select("doc_id", "at", "length", "source_id", (F.col("at") + F.col("shift")).alias("source_at"))
 
@@ -133,8 +143,11 @@ def remove_repeats(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 words = text.as_py().encode().split()  # of bytes: at ASCII white space only
                 keep = np.ones(len(words), bool)
+                row_start = _row_start(text.as_py().encode()) if spans else 0
                 for span in spans or ():
-                    keep[span["at"] : span["at"] + span["length"] + WINDOW_WORDS - 1] = False
+                    at = span["at"] - row_start
+                    if 0 <= at < len(words):  # else of another row
+                        keep[at : at + span["length"] + WINDOW_WORDS - 1] = False
                 counts.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
                 texts.append(b" ".join(words if keep.all() else compress(words, keep)).decode())
