@@ -137,3 +137,20 @@ def test_similar_lines_stay_once(spark):
     kept = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
     assert kept == {0: texts[0], 1: "second", 2: None, 3: "", 4: "\n\n"}
     assert lines.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_changed_words_are_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    texts, similar = [], []
+    for count, changed in [(8, 1), (12, 1), (20, 1), (20, 2), (40, 4)] * 20:
+        words = [word() for _ in range(count)]
+        other = list(words)
+        for at in rng.sample(range(count), changed):
+            other[at] = word()
+        a, b = " ".join(words), " ".join(other)
+        assert lines.edit_distance(a.encode(), b.encode()) <= 0.2 * len(a)
+        similar.append(len(texts) + 1)
+        texts += [a, b]
+    removed = {r.doc_id for r in lines.repeated_lines(frame(spark, texts)).collect() if r.removed}
+    assert removed <= set(similar) and len(removed) >= 0.95 * len(similar)
