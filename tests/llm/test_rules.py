@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tillsight.llm import contamination, licences, mixing, quality, urls
-from tillsight.llm.licence_texts import MIT
+from tillsight.llm.licence_texts import FULL_TEXTS, MIT
 
 SCHEMA = "hash string, doc_id long, text string, n_words string"
 GOOD = "the quick brown fox runs over green hills while seven small birds sing about rain".split()
@@ -99,3 +99,10 @@ def test_licences_in_other_spellings(spark):
     texts = ["Copyright (c) 2020 A. Person\n" + MIT.upper().replace("SUBLICENSE", "SUB-LICENSE"), "text\nReleased under the MIT Licence!", None, "", MIT + " and more words"]
     found = licences.find_licences(frame(spark, texts)).collect()
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(0, 0, "MIT"), (1, 2, "MIT")}
+
+
+def test_licences_with_titles_and_usual_wrapping(spark):
+    isc = FULL_TEXTS["ISC"].replace("\n", " ").replace("above copyright notice", "above\ncopyright notice")
+    texts = ["The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n" + MIT, "Copyright 2020 A. Person\n" + isc, "ISC License"]
+    found = licences.find_licences(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.line, r.licence) for r in found} == {(0, 0, "MIT"), (0, 1, "MIT"), (1, 0, "ISC"), (2, 0, "ISC"), (2, 1, "ISC")}

@@ -65,7 +65,7 @@ FULL_TEXTS = {
 
 #: Licence names as notices write them.
 NAMES = {
-    "MIT": ("MIT License",),
+    "MIT": ("MIT License", "The MIT License (MIT)"),
     "ISC": ("ISC License",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),

@@ -18,7 +18,11 @@ from tillsight.llm.corpus import read_corpus
 from tillsight.llm.licence_texts import FULL_TEXTS, NAMES
 
 COPYRIGHT_MARKS = ("copyright", "(c)", "©", "all rights reserved")
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}©\n]*(copyright\b|\(c\)|©|all rights reserved).*$"
+#: Wrapped licence text can start a line with the word too, as in "copyright notice and this permission notice".
+COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}©\n]*(copyright\b(?!\s+(notices?|holders?|owners?|statements?|laws?|licen[cs]es?|and|or|in|is)\b)|\(c\)(?!\s+you\b)|©|all rights reserved).*$"
+
+#: Plain first lines that only name the licence whose text follows.
+TITLE = r"^(the )?(mit|isc|(new |modified |simplified )?bsd( (zero|[0-3]) clause)?( new or revised| simplified)?) licen[cs]e( mit| isc| 0bsd)?$"
 
 #: Spellings that mean the same in a licence, after case and punctuation are gone.
 EQUIVALENT = {
@@ -56,10 +60,13 @@ def with_digests(texts: DataFrame) -> DataFrame:
 
     Rows without a word or too long to be a licence are dropped. Each line is made
     plain once, and the plain lines make up the whole text. Spellings are replaced
-    between double spaces, so that neighbours don't share one.
+    between double spaces, so that neighbours don't share one. A title above a text
+    doesn't count as part of it.
     """
     lines = F.transform(F.split(F.lower(F.col("text").cast("string")), "\n"), _plain)
-    whole = F.array_join(F.filter("_lines", lambda line: line != ""), " ")
+    full = F.filter("_lines", lambda line: line != "")
+    titled = (F.size(full) > 1) & F.get(full, F.lit(0)).rlike(TITLE)
+    whole = F.array_join(F.when(titled, F.slice(full, 2, F.size(full))).otherwise(full), " ")
     units = (
         texts.withColumn("_lines", lines)
         .select(*(c for c in texts.columns if c != "text"), F.posexplode_outer(F.concat(F.array(whole), "_lines")).alias("line", "_unit"))
