@@ -17,7 +17,7 @@ SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _BYTE_VALUES = np.random.default_rng(20240117).integers(1, 1 << 64, 256, dtype=np.uint64)
 
 
@@ -55,15 +55,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.
         at = to
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of each text; a null text has none."""
+def split_words(texts: pa.Array, is_separator: np.ndarray = IS_SPACE) -> Words:
+    """Words of each text, the runs of bytes that don't separate; a null text has none."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~is_separator[data]
     borders = offsets[offsets < len(data)]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
