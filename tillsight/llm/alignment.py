@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import id_and_text, read_corpus
-from tillsight.llm.tokenizer import PieceIds, default_vocabulary, id_bytes, read_vocabulary
+from tillsight.llm.tokenizer import default_vocabulary, read_vocabulary
 from tillsight.sources.shipping import ship_package
 from tillsight.sources.storage import cut_lineage
 
@@ -44,8 +44,8 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def byte_level_encoder(content: bytes) -> Callable[[str], list[int]]:
-    """Encodes texts with a byte-level .json vocabulary, special strings as plain text.
+def json_encoder(content: bytes) -> Callable[[str], list[int]]:
+    """Encodes texts with a .json vocabulary, special strings as plain text.
 
     Vocabularies whose ids follow the order of their merges, as they usually do, are
     handed to tiktoken, which encodes new words several times faster.
@@ -69,6 +69,17 @@ def byte_level_encoder(content: bytes) -> Callable[[str], list[int]]:
     return lambda text: model.encode(text, add_special_tokens=False).ids
 
 
+class Known(dict):
+    """Results of a function, remembered by its argument."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key):
+        found = self[key] = self.function(key)
+        return found
+
+
 class Spelling:
     """One tokenizer of a pair: the ids of a text, and the bytes of each id."""
 
@@ -81,7 +92,6 @@ class Spelling:
             pieces = map(model.id_to_piece, range(model.vocab_size()))
             self.bytes = [bytes([int(p[1:-1], 16)]) if model.is_byte(k) else p.replace(SPACE_MARK, " ").encode() for k, p in enumerate(pieces)]
             self.encode_text = model.encode
-            self.words = PieceIds(lambda texts: list(map(model.encode, texts)))  # a list would start threads
         else:
             from tokenizers import Tokenizer
 
@@ -90,34 +100,40 @@ class Spelling:
             self.bytes = [b""] * (max(vocabulary.values()) + 1)
             for piece, k in vocabulary.items():
                 self.bytes[k] = bytes(value[c] for c in piece) if all(c in value for c in piece) else piece.encode()
-            self.encode_text = byte_level_encoder(content)
+            self.encode_text = json_encoder(content)
         self.lengths = np.array([len(b) for b in self.bytes], np.int64)
         self.spaced = np.array([b.startswith(b" ") for b in self.bytes])
+        self.words = Known(self._checked)
 
-    def _ids(self, text: str) -> bytes:
-        if not self.own_space:
-            return id_bytes(self.encode_text(" " + text))
-        if "  " in text or text[0] == " " or text[-1] == " " or SPACE_MARK in text:
-            return id_bytes(self.encode_text(text))
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        return b"".join(map(self.words.__getitem__, text.split(" ")))  # no piece reaches across a single space
+    def _checked(self, text: str) -> bytes | None:
+        """Ids of a text with a space before it; None if their bytes don't spell that."""
+        spaced = " " + text
+        ids = self.encode_text(text if self.own_space else spaced)
+        return array("I", ids).tobytes() if b"".join(map(self.bytes.__getitem__, ids)) == spaced.encode() else None
 
     def encode(self, text: str) -> np.ndarray | None:
-        """Ids of a text with a space before it; None if their bytes don't spell that."""
-        ids = np.frombuffer(self._ids(text), "<u4")
-        return ids if b"".join(map(self.bytes.__getitem__, ids.tolist())) == b" " + text.encode() else None
+        """Ids of a text with a space before it, as ``_checked`` gives them; words are remembered where no piece reaches across a space."""
+        if not self.own_space or "  " in text or text[0] == " " or text[-1] == " " or SPACE_MARK in text:
+            ids = self._checked(text)
+        else:
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+            parts = list(map(self.words.__getitem__, text.split(" ")))
+            ids = None if None in parts else b"".join(parts)
+        return None if ids is None else np.frombuffer(ids, "<u4")
 
 
-class Windows(dict):
-    """Alignments of the windows met so far, by the ids of both sides: groups as text, and linked pairs as codes."""
+class Windows:
+    """Two tokenizers, and the alignments of the windows met so far by the ids of both sides."""
 
     def __init__(self, a: Spelling, b: Spelling):
+        self.known = Known(self._align)
         self.a, self.b = a, b
         self.lengths = a.lengths.tolist(), b.lengths.tolist()
         self.pair_type = "I" if len(a.bytes) * len(b.bytes) <= 1 << 32 else "Q"  # of 4 and 8 bytes
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+    def _align(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+        """The groups of a window as text, and its linked pairs as codes."""
         a, b = array("I", window[0]).tolist(), array("I", window[1]).tolist()
         length_a, length_b = self.lengths
         size_b = len(length_b)
@@ -132,8 +148,7 @@ class Windows(dict):
                 groups.append(f"{str(a[from_a:to_a])[1:-1]}|{str(b[from_b:to_b])[1:-1]}")
                 pairs.append(k * size_b + b[to_b - 1])
                 from_a, from_b = to_a, to_b
-        found = self[window] = ";".join(groups).replace(" ", ""), array(self.pair_type, pairs).tobytes()
-        return found
+        return ";".join(groups).replace(" ", ""), array(self.pair_type, pairs).tobytes()
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
         """Groups and pairs of a whole text, from those of its windows."""
@@ -144,10 +159,10 @@ class Windows(dict):
         at_b = marked_b[np.isin(starts_b[marked_b], starts_a[marked_a], assume_unique=True)]
         cuts_a, cuts_b = (4 * np.r_[at_a, len(a)]).tolist(), (4 * np.r_[at_b, len(b)]).tolist()  # both start with a space
         a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         windows = zip([a_bytes[i:j] for i, j in zip(cuts_a, cuts_a[1:])], [b_bytes[i:j] for i, j in zip(cuts_b, cuts_b[1:])])
-        groups, pairs = zip(*map(self.__getitem__, windows))
+        groups, pairs = zip(*map(self.known.__getitem__, windows))
         return ";".join(groups), b"".join(pairs)
 
 
