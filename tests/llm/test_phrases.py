@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tillsight.llm import phrases
+from tillsight.llm.bitfields import FIELD_BITS
 
 SCHEMA = "phrase string, text string, lang string, n long"
 
@@ -63,7 +64,7 @@ def test_phrases_that_share_a_fingerprint_come_apart(spark, monkeypatch):
     monkeypatch.setattr(phrases, "split_words", lambda *a: (w := plain(*a))._replace(hashes=np.ones_like(w.hashes)))
     batch = phrases.pa.RecordBatch.from_pydict({"text": ["a b a b c", "b a"], "lang": ["en", "en"]})
     (part, languages), = phrases.read_slices(batch)
-    every = [np.full(phrases.FIELD_BITS // 64, (1 << 64) - 1, np.uint64)] * 2
+    every = [np.full(FIELD_BITS // 64, (1 << 64) - 1, np.uint64)] * 2
     found = Counter()
     for _, phrase, times in phrases._texts(part, languages, every):
         found[phrase] += times

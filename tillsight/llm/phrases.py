@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tillsight.llm.bitfields import bit_field, marked
 from tillsight.llm.corpus import read_corpus
 from tillsight.llm.wordhash import IS_SPACE, Words, mix, slices, split_words, window_hashes
 from tillsight.sources.shipping import ship_package
@@ -38,7 +39,6 @@ SCORE_UNIT = 2_000_000
 COVERED_PERCENT = 80  # of a phrase's occurrences that lie inside one longer phrase: then only the longer one counts
 TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
-FIELD_BITS = 1 << 25
 
 IS_BORDER = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 IS_SEPARATOR = IS_SPACE | IS_BORDER
@@ -72,11 +72,6 @@ def read_slices(batch: pa.RecordBatch) -> Iterator[tuple[Slice, pa.Array]]:
         yield Slice(words, piece, salts[start : start + len(part)][owner], owner), languages.slice(start, len(part))
 
 
-def _marked(field: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slots = prints & np.uint64(FIELD_BITS - 1)
-    return (field[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) != 0
-
-
 def frequent_field(docs: DataFrame, size: int, shorter: Broadcast | None, least: int) -> np.ndarray:
     """Bits of the fingerprints of ``size`` words that occur ``least`` times or more.
 
@@ -90,18 +85,13 @@ def frequent_field(docs: DataFrame, size: int, shorter: Broadcast | None, least:
                 if shorter is not None:
                     places, parts = part.prints(size - 1)
                     frequent = np.zeros(len(part.piece), bool)
-                    frequent[places] = _marked(shorter.value, parts)
+                    frequent[places] = marked(shorter.value, parts)
                     prints = prints[frequent[at] & frequent[at + 1]]
                 prints, times = np.unique(prints, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(times.astype(np.int32))], ["print", "times"])
 
     counts = docs.mapInArrow(count, "print long, times int").groupBy("print").agg(F.sum("times").alias("times"))
-    slot = F.col("print").bitwiseAND(F.lit(FIELD_BITS - 1))
-    slots = counts.where(F.col("times") >= least).select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    rows = slots.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()  # one row per 64 bits of the field at most
-    field = np.zeros(FIELD_BITS // 64, np.uint64)
-    field[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return field
+    return bit_field(counts.where(F.col("times") >= least), "print")
 
 
 def _first_like(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +124,8 @@ def _texts(part: Slice, languages: pa.Array, fields: list[np.ndarray]) -> Iterat
         yield names[text], None, count
     for size, field in enumerate(fields, 1):
         at, prints = part.prints(size)
-        marked = _marked(field, prints)
-        at, prints = at[marked], prints[marked]
+        frequent = marked(field, prints)
+        at, prints = at[frequent], prints[frequent]
         first, number = _first_like(prints)
         pointer = at[first][number]
         equal = part.salts[at] == part.salts[pointer]
