@@ -66,8 +66,9 @@ def test_phrases_that_share_a_fingerprint_come_apart(spark, monkeypatch):
     (part, languages), = phrases.read_slices(batch)
     every = [np.full(FIELD_BITS // 64, (1 << 64) - 1, np.uint64)] * 2
     found = Counter()
-    for _, phrase, times in phrases._texts(part, languages, every):
-        found[phrase] += times
+    for rows in phrases._texts(part, languages, every):
+        for row in rows.to_pylist():
+            found[row["phrase"]] += row["times"]
     assert found == {None: 7, "a": 3, "b": 3, "c": 1, "a b": 2, "b a": 2, "b c": 1}
 
 

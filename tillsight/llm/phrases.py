@@ -115,13 +115,28 @@ def _same_word(words: Words) -> np.ndarray:
     return same
 
 
-def _texts(part: Slice, languages: pa.Array, fields: list[np.ndarray]) -> Iterator[tuple[str, str | None, int]]:
-    """(lang, phrase, times) of the frequent fingerprints of a slice, and the number of all words as phrase None."""
+def _spell(words: Words, at: np.ndarray, size: int) -> pa.Array:
+    """The ``size`` words from each place on, joined by single spaces."""
+    which = (at[:, None] + np.arange(size)).ravel()
+    lengths = words.ends[which] - words.starts[which]
+    spans = lengths + 1
+    spans[size - 1 :: size] -= 1
+    ends = np.cumsum(spans)
+    inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - spans, spans)
+    source = np.where(inner < np.repeat(lengths, spans), np.repeat(words.starts[which], spans) + inner, len(words.data))
+    text = np.append(words.data, np.uint8(32))[source]
+    offsets = np.r_[0, ends[size - 1 :: size]]
+    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text)).cast(pa.string())
+
+
+def _texts(part: Slice, languages: pa.Array, fields: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, times) of the frequent fingerprints of a slice, and the number of all words as a null phrase."""
+
+    def rows(text: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([languages.take(pa.array(text)), phrases, pa.array(times, pa.int64())], ["lang", "phrase", "times"])
+
     words, same = part.words, _same_word(part.words)
-    names = languages.to_pylist()
-    raw = words.data.tobytes()
-    for text, count in enumerate(np.diff(words.first).tolist()):
-        yield names[text], None, count
+    yield rows(np.arange(len(languages)), pa.nulls(len(languages), pa.string()), np.diff(words.first))
     for size, field in enumerate(fields, 1):
         at, prints = part.prints(size)
         frequent = marked(field, prints)
@@ -131,13 +146,10 @@ def _texts(part: Slice, languages: pa.Array, fields: list[np.ndarray]) -> Iterat
         equal = part.salts[at] == part.salts[pointer]
         for k in range(size):
             equal &= (words.hashes[at + k] == words.hashes[pointer + k]) & same[at + k]
-        times = np.bincount(number[equal], minlength=len(first))
-        rows = zip(np.r_[at[first], at[~equal]].tolist(), np.r_[times, np.ones((~equal).sum(), np.int64)].tolist())
-        starts, ends, owner = words.starts, words.ends, part.owner
-        for place, count in rows:
-            if count:
-                phrase = b" ".join([raw[i:j] for i, j in zip(starts[place : place + size].tolist(), ends[place : place + size].tolist())])
-                yield names[owner[place]], phrase.decode(), count
+        places = np.r_[at[first], at[~equal]]
+        times = np.r_[np.bincount(number[equal], minlength=len(first)), np.ones(len(at) - equal.sum(), np.int64)]
+        places, times = places[times > 0], times[times > 0]
+        yield rows(part.owner[places], _spell(words, places, size), times)
 
 
 def phrase_counts(docs: DataFrame, least: int = MIN_OCCURRENCES) -> DataFrame:
@@ -156,9 +168,7 @@ def phrase_counts(docs: DataFrame, least: int = MIN_OCCURRENCES) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, languages in read_slices(batch):
-                columns = list(zip(*_texts(part, languages, [field.value for field in fields]))) or [()] * 3
-                kinds = pa.string(), pa.string(), pa.int64()
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "phrase", "times"])
+                yield from _texts(part, languages, [field.value for field in fields])
 
     counts = docs.mapInArrow(read, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
     size = F.size(F.split("phrase", " "))
