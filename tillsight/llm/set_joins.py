@@ -165,17 +165,34 @@ def set_table(docs: DataFrame, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, key long, size long, bitmap binary, starts array<long>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of keys whose sets are similar, compared shingle by shingle."""
+def plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys that sizes and bitmaps don't rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = ([leaf(key, key, *row) for key, *row in zip(*(batch.column(name + side).to_pylist() for name in ("", "size_", "bitmap_")))] for side in "ab")
+            yield batch.select(["a", "b"]).filter(pa.array((may_overlap(*nodes, percent) for nodes in zip(a, b)), pa.bool_()))
+
+    left, right = (sets.select(F.col("key").alias(side), F.col("size").alias("size_" + side), F.col("bitmap").alias("bitmap_" + side)) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys whose sets are similar, compared shingle by shingle.
+
+    The shingles are read again from one document of each set, found by the bit of its id and key.
+    """
     pairs = cut_lineage(pairs)
-    wanted = docs.sparkSession.sparkContext.broadcast(bit_field(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key"))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    place = F.col("key").bitwiseXOR(F.coalesce("first_id", F.lit(0)))
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_field(sets.join(keys, "key", "left_semi").select(place.alias("place")), "place"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, bytes] = {}
-            for shingles in shingle_sets(batch.column("text")):
+            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
                 key = set_key(shingles)
-                if marked(wanted.value, np.array([key]).view(np.uint64))[0]:
+                if marked(wanted.value, np.array([key ^ (doc_id or 0)]).view(np.uint64))[0]:
                     found[key] = shingles.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "shingles"])
 
@@ -190,9 +207,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 similar.append(overlap >= least_overlap(len(a), len(b), percent))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = cut_lineage(docs.mapInArrow(read, "key long, shingles binary").dropDuplicates(["key"]))
-    left, right = sets.toDF("a", "shingles_a"), sets.toDF("b", "shingles_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
+    read_again = cut_lineage(docs.mapInArrow(read, "key long, shingles binary"))
+    left, right = read_again.toDF("a", "shingles_a"), read_again.toDF("b", "shingles_b")
+    return cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long").distinct())
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
@@ -248,13 +265,13 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     ship_package(docs.sparkSession)
     table = cut_lineage(set_table(docs, percent))
     sets = cut_lineage(table.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("starts").alias("starts")))
-    placed = sets.select("key", F.explode("starts").alias("start"))
+    placed = sets.select("key", F.explode("starts").alias("start")).repartition("start")  # dealt out once for both uses
     several = placed.groupBy("start").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("start")
     shared = cut_lineage(placed.join(several, "start"))
-    links = cut_lineage(similar_pairs(docs, central_pairs(shared), percent))
+    links = similar_pairs(docs, plausible_pairs(central_pairs(shared), sets, percent), sets, percent)
     groups = connected_components(links, "a", "b")
     named = shared.join(groups, shared["key"] == groups["node"], "left").select("start", "key", F.coalesce("component", "key").alias("component"))
-    links = links.union(similar_pairs(docs, tree_pairs(cut_lineage(named), sets, percent), percent))
+    links = links.union(similar_pairs(docs, tree_pairs(cut_lineage(named), sets, percent), sets, percent))
     groups = connected_components(links, "a", "b")
     named = sets.join(groups, sets["key"] == groups["node"], "left").select("key", "first_id", F.coalesce("component", "key").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
