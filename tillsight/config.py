@@ -39,6 +39,8 @@ class IngestRules:
     max_units: int = 50
     min_price: float = 10.0
     max_price: float = 5000.0
+    # Share of all sales that ingest may reject before a run stops.
+    max_rejected: float = 0.05
 
 
 @dataclass(frozen=True)

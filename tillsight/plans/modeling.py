@@ -5,7 +5,7 @@ and the end-to-end segmentation run."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -17,9 +17,11 @@ from tillsight.config import DEFAULT, FEATURES, MODEL_FEATURE_COLUMNS, Settings
 from tillsight.operators import kmeans
 from tillsight.operators import segments as seg
 from tillsight.operators import silhouette as sil
-from tillsight.plans import ingest, segments, star
+from tillsight.operators.features import customer_features, derived_features
+from tillsight.plans import acceptance, ingest, segments, star
 from tillsight.plans.features import clean_features
 from tillsight.sources import model_store, storage
+from tillsight.sources.tables import table_path
 
 MODEL_NAMES = {column: name for name, column in MODEL_FEATURE_COLUMNS.items()}
 
@@ -52,12 +54,17 @@ def standardized(features: DataFrame, scaling: Scaling) -> DataFrame:
     return features.select("customer_id", *scaling.z())
 
 
-def scaled_customers(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Scaling]:
-    features = clean_features(spark, data_dir, settings).persist(StorageLevel.MEMORY_AND_DISK)
+def scaled(features: DataFrame) -> tuple[DataFrame, Scaling]:
+    """z-scores of a feature table, kept for the passes that follow, and their scaling."""
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     scaling = scaling_of(features)
     return standardized(features, scaling).persist(StorageLevel.MEMORY_AND_DISK), scaling
 
 
+def scaled_customers(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Scaling]:
+    return scaled(clean_features(spark, data_dir, settings))
+
+
 def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """z-scores of the five features; the scaling statistics are written alongside."""
     z, scaling = scaled_customers(spark, data_dir, settings)
@@ -84,9 +91,14 @@ class Sweep:
 
 
 def model_sweep(spark: SparkSession, data_dir: str, settings: Settings, ks: list[int]) -> Sweep:
-    """Fit k-means runs for ``ks``, ten k-means++ restarts each."""
+    """Fit k-means runs for ``ks`` over today's customers."""
+    return sweep_features(clean_features(spark, data_dir, settings), settings, ks)
+
+
+def sweep_features(features: DataFrame, settings: Settings, ks: list[int]) -> Sweep:
+    """Fit k-means runs for ``ks`` over any table of customers and features, ten k-means++ restarts each."""
     params = settings.kmeans
-    z, scaling = scaled_customers(spark, data_dir, settings)
+    z, scaling = scaled(features)
     points = kmeans.prepare_points(z, list(FEATURES), "customer_id")
     fits = kmeans.fit_many(points, len(FEATURES), [k for k in ks if k > 1], params.restarts, params.seed, params.max_iter, params.tol)
     sweep = Sweep(z, scaling, fits, points.count())
@@ -172,16 +184,34 @@ def trained_model(sweep: Sweep, k: int, model_id: int) -> seg.SegmentModel:
     )
 
 
-def train_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, model_id: int) -> tuple[DataFrame, seg.SegmentModel, str]:
-    sweep = model_sweep(spark, data_dir, settings, all_ks(settings))
+@dataclass
+class Training:
+    """A trained model, the cluster of every customer in it, and the costs of all k tried."""
+
+    model: seg.SegmentModel
+    labels: DataFrame
+    elbow: list[tuple[int, float]]
+
+
+def train_on_features(features: DataFrame, output_dir: str | None, settings: Settings, model_id: int) -> Training:
+    """Choose k and fit the model on a table with a ``customer_id`` and the five features; nothing is saved but the scores of k."""
+    spark = features.sparkSession
+    sweep = sweep_features(features, settings, all_ks(settings))
     k, _, _ = pick_k(silhouette_table(spark, sweep, settings, output_dir), settings.kmeans.min_k)
     model = trained_model(sweep, k, model_id)
-    root = storage.output_root(spark, output_dir)
-    folder = model_store.save(spark, model, f"{root}/trained_model", dt.datetime.now())
-    tables = storage.store(spark, output_dir)
-    tables.write("elbow_curve", spark.createDataFrame(elbow_values(sweep, settings), "k int, wcss double").coalesce(1))
     labels = labelled(sweep.z, np.array([model.centers[c] for c in sorted(model.centers)]))
-    return labels.select("customer_id", F.col("cluster").cast("int")), model, folder
+    return Training(model, labels.select("customer_id", F.col("cluster").cast("int")), elbow_values(sweep, settings))
+
+
+def save_model(spark: SparkSession, model: seg.SegmentModel, output_dir: str | None, name: str = "trained_model") -> str:
+    return model_store.save(spark, model, f"{storage.output_root(spark, output_dir)}/{name}", dt.datetime.now())
+
+
+def train_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, model_id: int) -> tuple[DataFrame, seg.SegmentModel, str]:
+    training = train_on_features(clean_features(spark, data_dir, settings), output_dir, settings, model_id)
+    folder = save_model(spark, training.model, output_dir)
+    storage.store(spark, output_dir).write("elbow_curve", spark.createDataFrame(training.elbow, "k int, wcss double").coalesce(1))
+    return training.labels, training.model, folder
 
 
 def segment_model_train(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
@@ -212,6 +242,77 @@ def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     return tables.read("scored_with_trained_model")
 
 
+def carried_numbers(overlaps: list[tuple[int, int, int]], published: list[int]) -> dict[int, int]:
+    """New number of each trained cluster, from (published cluster, trained cluster, customers) counts.
+
+    Clusters are matched one to one, the pair with most customers first, then the smaller
+    published and the smaller trained cluster. A matched cluster takes its partner's
+    number. The others follow the greatest published number, largest first.
+    """
+    numbers: dict[int, int] = {}
+    taken: set[int] = set()
+    for old, new, _ in sorted(overlaps, key=lambda o: (-o[2], o[0], o[1])):
+        if old not in taken and new not in numbers:
+            numbers[new] = old
+            taken.add(old)
+    sizes: dict[int, int] = {}
+    for _, new, customers in overlaps:
+        sizes[new] = sizes.get(new, 0) + customers
+    others = sorted(sizes.keys() - numbers.keys(), key=lambda new: (-sizes[new], new))
+    return numbers | {new: max(published) + k for k, new in enumerate(others, 1)}
+
+
+def segment_model_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Train on today's customers and save the model with the published model's segment numbers where segments agree.
+
+    Returns each customer's published, trained and carried-over cluster.
+    """
+    features = clean_features(spark, data_dir, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    published = segments.load_latest_model(spark, data_dir)
+    training = train_on_features(features, output_dir, settings, published.model_id + 1)
+    old = segments.assign_features(features, published).select("customer_id", F.col("cluster").alias("published_cluster"))
+    both = storage.cut_lineage(old.join(training.labels.withColumnRenamed("cluster", "trained_cluster"), "customer_id"))
+    counts = both.groupBy("published_cluster", "trained_cluster").agg(F.count(F.lit(1)).alias("customers")).collect()
+    numbers = carried_numbers([tuple(row) for row in counts], list(published.centers))
+    centers = {numbers[cluster]: center for cluster, center in training.model.centers.items() if cluster in numbers}
+    save_model(spark, replace(training.model, centers=dict(sorted(centers.items()))), output_dir, "retrained_model")
+    cluster = F.create_map(*(F.lit(value) for pair in numbers.items() for value in pair))[F.col("trained_cluster")]
+    return both.select("customer_id", "published_cluster", "trained_cluster", cluster.cast("int").alias("cluster"))
+
+
+def order_history_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Segment the buyers of the order table of a data folder, and save the model."""
+    orders = spark.read.parquet(table_path(data_dir, "orders"))
+    purchases = orders.select(F.col("o_custkey").alias("customer_id"), F.col("o_orderdate").cast("date").alias("purchase_date"), F.col("o_totalprice").alias("total_spend"))
+    return segment_purchases(purchases, output_dir=output_dir, settings=settings)
+
+
+def segment_purchases(
+    purchases: DataFrame, as_of: dt.date | None = None, output_dir: str | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Segment the buyers of any table of finished purchases: customer_id, purchase_date and total_spend.
+
+    Nothing is cleaned or adjusted; rows that lack one of the three are left out. Features
+    are as of the latest purchase unless a date is given. The model is saved.
+    """
+    spark = purchases.sparkSession
+    spend = F.nanvl(F.col("total_spend").cast("double"), F.lit(None).cast("double"))
+    filled = purchases.select("customer_id", "purchase_date", spend.alias("total_spend")).dropna()
+    totals = storage.cut_lineage(
+        filled.groupBy("customer_id").agg(
+            F.sum("total_spend").alias("monetary"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.min("purchase_date").alias("first_date"),
+            F.max("purchase_date").alias("last_date"),
+        )
+    )
+    as_of = as_of or totals.agg(F.max("last_date")).first()[0]
+    features = derived_features(totals, as_of)
+    training = train_on_features(features.select("customer_id", *FEATURES), output_dir, settings, model_id=1)
+    save_model(spark, training.model, output_dir, "order_history_model")
+    return features.join(training.labels, "customer_id").select("customer_id", *FEATURES, "cluster")
+
+
 CENTROID_Z_SCHEMA = T.StructType(
     [T.StructField("cluster", T.IntegerType())]
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]
@@ -262,16 +363,22 @@ def silhouette_sampled(spark: SparkSession, data_dir: str, settings: Settings =
 def segmentation_full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Ingest, validate, build features, choose and fit the model, profile,
     publish the star schema, export BI tables, write the report and save the
-    model. Returns each published table with its row count."""
+    model. Returns each published table with its row count.
+
+    Only ingest and its gate read the raw feed; all later steps start from the
+    clean table.
+    """
     tables = storage.store(spark, output_dir)
     clean = ingest.purchase_ingest(spark, data_dir, output_dir, settings)
-    # The published rows must pass every rule; the raw feed's own report is
-    # written by the gate job without stopping the run.
+    # A raw feed always breaks some quality rule, so that report doesn't stop the
+    # run; sales that ingest lost or doubled, or too many rejects, do.
     ingest.purchase_quality_gate(spark, data_dir, output_dir, settings, enforce=False)
-    report = ingest.quality_report(clean, settings, row_columns=list(clean.columns))
-    ingest.enforce_quality_gate(report.collect())
-    _, model, _ = train_segment_model(spark, data_dir, output_dir, settings, model_id=1)
-    features = clean_features(spark, data_dir, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    acceptance.accept(spark, data_dir, clean, output_dir, settings)
+    features = customer_features(clean, settings.dates.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    training = train_on_features(features, output_dir, settings, model_id=1)
+    model = training.model
+    save_model(spark, model, output_dir)
+    tables.write("elbow_curve", spark.createDataFrame(training.elbow, "k int, wcss double").coalesce(1))
     customers, profiles = star.customer_dim(spark, features, model, settings)
     products = star.product_dim(clean, settings)
     regions = star.region_dim(clean, star.read_region_facts(spark, data_dir), settings)

@@ -59,20 +59,21 @@ def customer_segment_assignment(spark: SparkSession, data_dir: str, settings: Se
     return assign_features(clean_features(spark, data_dir, settings), load_latest_model(spark, data_dir))
 
 
+def cluster_strategies(spark: SparkSession, model: seg.SegmentModel, settings: Settings) -> DataFrame:
+    """(cluster, targeting_strategy) of every cluster of a model, from its centroids in original units."""
+    centroids = seg.centroids_in_original_units(spark, model)
+    thresholds = seg.strategy_thresholds(centroids, settings.strategy).first()
+    strategy = seg.targeting_strategy(settings.strategy, thresholds["monetary_p75"], thresholds["frequency_median"])
+    return centroids.select("cluster", strategy.alias("targeting_strategy"))
+
+
 def profile_segments(spark: SparkSession, assigned: DataFrame, model: seg.SegmentModel, settings: Settings) -> DataFrame:
     """Cluster summary: member means, counts and the centroid-based strategy.
 
     Every cluster of the model appears, members or not. The strategy rules
     read the centroids in original units, not the member means.
     """
-    centroids = seg.centroids_in_original_units(spark, model)
-    thresholds = seg.strategy_thresholds(centroids, settings.strategy).first()
-    strategies = centroids.select(
-        "cluster",
-        seg.targeting_strategy(settings.strategy, thresholds["monetary_p75"], thresholds["frequency_median"]).alias(
-            "targeting_strategy"
-        ),
-    )
+    strategies = cluster_strategies(spark, model, settings)
     means = assigned.groupBy("cluster").agg(
         *[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES],
         F.count(F.lit(1)).alias("customer_count"),

@@ -22,7 +22,7 @@ from tillsight.plans.features import CUSTOMER_FEATURES_SQL, clean_features
 from tillsight.operators.features import customer_features
 from tillsight.operators.purchases import CLEAN_COLUMNS
 from tillsight.operators.sequence import purchase_sequence
-from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases, load_clean
+from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
 from tillsight.plans.segments import (
     assign_features,
     load_latest_model,
@@ -93,24 +93,42 @@ def approx_rfm_deciles(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def first_appearance_keys(clean: DataFrame, column: str, name: str, base: int) -> DataFrame:
-    """Distinct values of ``column`` keyed base + position of first appearance."""
+def numbered(members: DataFrame, order: list[str], name: str, base: int, known: DataFrame | None = None) -> DataFrame:
+    """(member, key) from ``base`` on in ``order``; the member is the first column of ``members``.
+
+    With ``known`` keys from an earlier run, those stay, whether the member still has
+    sales or not, and newcomers take the numbers above the highest.
+    """
+    member = members.columns[0]
+    if known is not None:
+        base = max(base, (known.agg(F.max(name)).first()[0] or 0) + 1)
+        members = members.join(known, member, "left_anti")
+    new = ranking.dense_positions(members, order, "_pos").select(member, (F.col("_pos") + F.lit(base)).cast("long").alias(name))
+    return new if known is None else known.select(member, name).unionByName(new)
+
+
+def first_appearance_keys(clean: DataFrame, column: str, name: str, base: int, known: DataFrame | None = None) -> DataFrame:
+    """Distinct values of ``column`` keyed base + position of first appearance, after any known keys."""
     first = clean.groupBy(column).agg(F.min(F.struct("customer_id", "purchase_date", "txn_id")).alias("_first"))
     ordered = first.select(column, "_first.customer_id", "_first.purchase_date", "_first.txn_id")
-    placed = ranking.dense_positions(ordered, ["customer_id", "purchase_date", "txn_id"], "_pos")
-    return placed.select(column, (F.col("_pos") + F.lit(base)).cast("long").alias(name))
+    return numbered(ordered, ["customer_id", "purchase_date", "txn_id"], name, base, known)
 
 
 def product_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return product_dim(load_clean(spark, data_dir, settings), settings)
+    return product_dim(enriched_purchases(read_purchases(spark, data_dir), settings), settings)
 
 
 def product_dim(clean: DataFrame, settings: Settings) -> DataFrame:
     return first_appearance_keys(clean, "product", "product_id", settings.keys.product_base)
 
 
-def region_dim(clean: DataFrame, facts: DataFrame, settings: Settings) -> DataFrame:
-    """Regions keyed by first appearance, kept only where facts exist.
+def region_keys(clean: DataFrame, settings: Settings, known: DataFrame | None = None) -> DataFrame:
+    """Keys of all clean regions, with or without facts."""
+    return first_appearance_keys(clean, "region", "region_id", settings.keys.region_base, known)
+
+
+def region_dim(clean: DataFrame, facts: DataFrame, settings: Settings, keys: DataFrame | None = None) -> DataFrame:
+    """Regions keyed by first appearance, or by given keys, kept only where facts exist.
 
     Fails when two facts rows name the same region after normalization.
     """
@@ -118,16 +136,18 @@ def region_dim(clean: DataFrame, facts: DataFrame, settings: Settings) -> DataFr
     clash = facts.groupBy("region").count().where(F.col("count") > 1).limit(1).collect()
     if clash:
         raise ValueError(f"region facts name region {clash[0]['region']!r} more than once")
-    keyed = first_appearance_keys(clean, "region", "region_id", settings.keys.region_base)
+    keyed = region_keys(clean, settings) if keys is None else keys
     return keyed.join(facts, "region", "inner").select("region", "region_id", "population", "gdp_per_capita")
 
 
 def region_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return region_dim(load_clean(spark, data_dir, settings), read_region_facts(spark, data_dir), settings)
+    return region_dim(enriched_purchases(read_purchases(spark, data_dir), settings), read_region_facts(spark, data_dir), settings)
 
 
-def customer_dim(spark: SparkSession, features: DataFrame, model: seg.SegmentModel, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Customer dimension and the cluster summary it is based on.
+def customer_dim(
+    spark: SparkSession, features: DataFrame, model: seg.SegmentModel, settings: Settings, keys: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Customer dimension, with given keys or new ones in customer order, and the cluster summary it is based on.
 
     Cluster, strategy and deciles are narrow projections over the feature
     table (the strategy of each cluster is a literal map of k entries); only
@@ -138,9 +158,12 @@ def customer_dim(spark: SparkSession, features: DataFrame, model: seg.SegmentMod
     strategies = {r["cluster"]: r["targeting_strategy"] for r in profiles.select("cluster", "targeting_strategy").collect()}
     mapping = F.create_map(*[x for c, s in sorted(strategies.items()) for x in (F.lit(c), F.lit(s))])
     with_dec = with_deciles(assigned).withColumn("targeting_strategy", mapping[F.col("cluster")])
-    keyed = ranking.dense_positions(with_dec, ["customer_id"], "_pos").withColumn(
-        "customer_dim_id", (F.col("_pos") + F.lit(settings.keys.customer_base)).cast("long")
-    )
+    if keys is None:
+        keyed = ranking.dense_positions(with_dec, ["customer_id"], "_pos").withColumn(
+            "customer_dim_id", (F.col("_pos") + F.lit(settings.keys.customer_base)).cast("long")
+        )
+    else:
+        keyed = with_dec.join(keys, "customer_id")
     return keyed.select(*CUSTOMER_DIM_COLUMNS, *[f for f in FEATURES]), profiles
 
 
@@ -206,6 +229,53 @@ def star_schema_publish(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_fact(publish_star_schema(spark, data_dir, output_dir, settings))
 
 
+KEY_TABLES = ("customer_keys", "product_keys", "region_keys")
+
+
+def publish_with_keys(
+    tables: storage.TableStore, raw: DataFrame, facts: DataFrame, model: seg.SegmentModel, settings: Settings, known: dict[str, DataFrame | None]
+) -> None:
+    """Publish the star schema of ``raw``, numbering members after the ``known`` keys, and store all keys for the next run."""
+    spark = raw.sparkSession
+    rows = enriched_purchases(raw, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = {
+        "customer_keys": numbered(rows.select("customer_id").distinct(), ["customer_id"], "customer_dim_id", settings.keys.customer_base, known["customer_keys"]),
+        "product_keys": first_appearance_keys(rows, "product", "product_id", settings.keys.product_base, known["product_keys"]),
+        "region_keys": region_keys(rows, settings, known["region_keys"]),
+    }
+    for name, table in keys.items():
+        tables.write(name, table)
+    keys = {name: tables.read(name) for name in KEY_TABLES}
+    customers, profiles = customer_dim(spark, customer_features(rows, settings.dates.as_of), model, settings, keys["customer_keys"])
+    tables.write("customer_dimension", customers.select(*CUSTOMER_DIM_COLUMNS))
+    tables.write("product_dimension", keys["product_keys"].join(rows.select("product").distinct(), "product", "left_semi"))
+    current_regions = keys["region_keys"].join(rows.select("region").distinct(), "region", "left_semi")
+    tables.write("region_dimension", region_dim(rows, facts, settings, current_regions))
+    tables.write("cluster_summary", profiles)
+    clean = purchase_sequence(rows, settings.sequence).select(*CLEAN_COLUMNS)
+    dimensions = (tables.read(name) for name in ("customer_dimension", "product_dimension", "region_dimension"))
+    tables.write("fact", assemble_fact(clean, *dimensions, settings), partition_by=["transaction_month"])
+    rows.unpersist()
+
+
+def refresh_star_schema(tables: storage.TableStore, raw: DataFrame, facts: DataFrame, model: seg.SegmentModel, settings: Settings = DEFAULT) -> None:
+    """Publish the star schema anew from all rows so far; members that have a key keep it."""
+    publish_with_keys(tables, raw, facts, model, settings, {name: tables.read(name) for name in KEY_TABLES})
+
+
+def star_schema_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Publish the rows that arrived before the merge cutoff, refresh with the rest, and return the refreshed fact.
+
+    The tables have a folder of their own, so their keys don't meet those of a full publish.
+    """
+    raw, facts, model = read_purchases(spark, data_dir), read_region_facts(spark, data_dir), load_latest_model(spark, data_dir)
+    tables = storage.TableStore(spark, f"{storage.output_root(spark, output_dir)}/refreshed_star")
+    before = F.col("ingested_at") < F.lit(settings.dates.merge_cutoff).cast("timestamp_ntz")
+    publish_with_keys(tables, raw.where(before), facts, model, settings, dict.fromkeys(KEY_TABLES))
+    refresh_star_schema(tables, raw, facts, model, settings)
+    return read_fact(tables)
+
+
 def fact_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, rows: int = 5) -> DataFrame:
     """The first fact rows in (customer_id, purchase_number) order.
 
