@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.operators import purchases as ops
 from tillsight.plans import features as feature_jobs
 from tillsight.plans import ingest, segments
+from tillsight.sources.batches import BatchTables
+from tillsight.sources.storage import TableStore
+from tillsight.sources.tables import SCHEMAS
 from tillsight.streaming import ingest_stream, monitor_stream, rfm_stream, scoring_stream, spend_stream
 
 from conftest import spark_rows
@@ -89,3 +94,38 @@ def test_streams_match_sql(spark, odd_dir):
     assert spark_rows(got) == duck_rows(con, monitor_stream.QUALITY_MONITOR_SQL, got.columns)
     scored = scoring_stream.scoring_stream(spark, odd_dir)
     assert spark_rows(scored) == duck_rows(con, scoring_stream.SCORING_STREAM_SQL, scored.columns)
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, writes):
+    """The second batch moves sale 2 to another customer; the job stops before its n-th write of a table and runs again."""
+    schema = SCHEMAS["purchases"]
+    day, price = dt.date(2024, 3, 1), Decimal("20.00")
+    sale = lambda k, customer, hour: (k, customer, day, "tea", "north", 1, price, dt.datetime(2024, 3, 2, hour), "f")
+    feed = f"{tmp_path}/purchases.parquet"
+    spark.createDataFrame([sale(1, "a", 1), sale(2, "a", 1), sale(3, "b", 1)], schema).coalesce(1).write.parquet(feed)
+    job = f"{tmp_path}/job"
+    ingest_stream.purchase_stream_ingest(spark, str(tmp_path), job_dir=job)
+    spark.createDataFrame([sale(2, "b", 5), sale(4, "a", 5)], schema).coalesce(1).write.mode("append").parquet(feed)
+    left, write = [writes], TableStore.write
+
+    def stop(action):
+        def run(*args, **kwargs):
+            left[0] -= 1
+            if not left[0]:
+                raise RuntimeError("stopped for the test")
+            return action(*args, **kwargs)
+
+        return run
+
+    monkeypatch.setattr(TableStore, "write", stop(write))
+    if writes > 3:  # after all tables: at the marker of the batch
+        monkeypatch.setattr(TableStore, "write", write)
+        monkeypatch.setattr(BatchTables, "finish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest_stream.purchase_stream_ingest(spark, str(tmp_path), job_dir=job)
+    monkeypatch.undo()
+    again = ingest_stream.purchase_stream_ingest(spark, str(tmp_path), job_dir=job)
+    cols = list(ops.CLEAN_COLUMNS)
+    assert spark_rows(again, cols) == spark_rows(ingest.load_clean(spark, str(tmp_path)), cols)
+    assert sorted((r["txn_id"], r["customer_id"]) for r in again.collect()) == [(1, "a"), (2, "b"), (3, "b"), (4, "a")]

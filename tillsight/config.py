@@ -74,13 +74,6 @@ class SequenceSplit:
     broadcast_max_rows: int = 200_000
 
 
-@dataclass(frozen=True)
-class StateLayout:
-    """Hash buckets of the stored state tables that upserts maintain."""
-
-    buckets: int = 32
-
-
 @dataclass(frozen=True)
 class KMeansParams:
     """k-means model selection defaults."""
@@ -137,7 +130,6 @@ class Settings:
     rules: IngestRules = field(default_factory=IngestRules)
     adjustment: UnitAdjustment = field(default_factory=UnitAdjustment)
     sequence: SequenceSplit = field(default_factory=SequenceSplit)
-    state: StateLayout = field(default_factory=StateLayout)
     kmeans: KMeansParams = field(default_factory=KMeansParams)
     strategy: StrategyLabels = field(default_factory=StrategyLabels)
     dates: Dates = field(default_factory=Dates)

@@ -5,15 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import features as feat
 from tillsight.plans.ingest import CLEAN_PURCHASES_SQL, enriched_purchases
-from tillsight.plans.upserts import feature_table, upsert_features
+from tillsight.plans.upserts import feature_state, upsert_features
 from tillsight.sources import storage
+from tillsight.sources.batches import BatchTables
 from tillsight.sources.tables import read_purchases
 
 
@@ -114,20 +114,19 @@ def rfm_monthly_snapshots(
 def incremental_feature_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Build features from rows that arrived before the cutoff, then merge the rest.
+    """Publish features of the rows that arrived before the cutoff, then merge the rest and publish again.
 
-    The merge rewrites only the state buckets the new arrivals touch; the
-    published table is committed as a new version after the merge, so an
-    interrupted merge leaves the previous one readable.
+    The merge computes only the customers again that the new arrivals touch. The merged
+    table is committed as a new version once it is complete, so an interrupted merge
+    leaves the previous one readable.
     """
     raw = read_purchases(spark, data_dir)
     cutoff = F.lit(settings.dates.merge_cutoff).cast("timestamp_ntz")
-    tables = storage.TableStore(spark, storage.output_root(spark, output_dir) + f"/merge-{storage.new_version()}")
-    upsert_features(tables, raw.where(F.col("ingested_at") < cutoff), settings)
-    upsert_features(tables, raw.where(F.col("ingested_at") >= cutoff), settings)
-    state = feature_table(tables, settings).read().persist(StorageLevel.MEMORY_AND_DISK)
-    published = feat.with_gap_spread(state).select(*feat.FEATURE_COLUMNS)
-    tables.write("customer_features", published)
+    tables = storage.store(spark, output_dir)
+    state = BatchTables(storage.TableStore(spark, f"{tables.root}/merge-{storage.new_version()}"))
+    for batch_id, arrived in enumerate((F.col("ingested_at") < cutoff, F.col("ingested_at") >= cutoff)):
+        upsert_features(state, batch_id, raw.where(arrived), settings)
+        tables.write("customer_features", feat.with_gap_spread(feature_state(state)).select(*feat.FEATURE_COLUMNS))
     return tables.read("customer_features")
 
 

@@ -1,11 +1,10 @@
 """Upserts of newly arrived purchases into stored state.
 
-The stored state is the latest version of every sale, bucketed by sale id,
-plus a derived per-customer table (clean rows or features) bucketed by
-customer. Folding in new deliveries rewrites only the sale buckets they
-touch and the customer buckets of the customers they affect: the customer
-of each new version and of the version it replaces. Every step is
-idempotent, so a replayed batch leaves the same state.
+The state is the latest version of every sale, and a table derived from it per
+customer: clean rows or features. A batch can touch the customer of each new version
+and of the version it replaces; only their rows are computed again, the others are
+copied. All of it starts from what the last finished batch left, so applying a batch
+again after a stop gives the same state.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from tillsight.operators import features as feat
 from tillsight.operators import purchases as ops
 from tillsight.operators.sequence import purchase_sequence
 from tillsight.plans.ingest import CLEAN_SCHEMA
-from tillsight.sources.buckets import BucketedTable
-from tillsight.sources.storage import TableStore
+from tillsight.sources.batches import BatchTables
 from tillsight.sources.tables import PURCHASES_SCHEMA
 
 FEATURE_STATE_SCHEMA = T.StructType(
@@ -39,73 +37,43 @@ FEATURE_STATE_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType(list(PURCHASES_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 
 
-def sale_versions(tables: TableStore, settings: Settings) -> BucketedTable:
-    return BucketedTable(tables, "sale_versions", settings.state.buckets, "txn_id", PURCHASES_SCHEMA)
-
-
-def clean_rows_table(tables: TableStore, settings: Settings) -> BucketedTable:
-    return BucketedTable(tables, "clean_purchases", settings.state.buckets, "customer_id", CLEAN_SCHEMA)
-
-
-def quarantine_table(tables: TableStore, settings: Settings) -> BucketedTable:
-    return BucketedTable(tables, "purchase_quarantine", settings.state.buckets, "txn_id", QUARANTINE_SCHEMA)
-
-
-def feature_table(tables: TableStore, settings: Settings) -> BucketedTable:
-    return BucketedTable(tables, "customer_feature_state", settings.state.buckets, "customer_id", FEATURE_STATE_SCHEMA)
-
-
-def merge_versions(versions: BucketedTable, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold raw deliveries into the stored latest versions.
-
-    Returns (the touched sales' new latest versions, the affected customers).
-    """
+def merge_versions(state: BatchTables, batch_id: int, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold raw deliveries into the latest versions of all sales; return these and the affected customers."""
     incoming = ops.latest_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    buckets = versions.buckets_of(incoming)
-    state = versions.read(buckets)
-    touched = incoming.select("txn_id")
-    previous = state.join(touched, "txn_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    combined = ops.latest_versions(previous.unionByName(incoming)).persist(StorageLevel.MEMORY_AND_DISK)
-    affected = (
-        previous.select("customer_id")
-        .unionByName(incoming.select("customer_id"))
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    before = state.read("sale_versions", PURCHASES_SCHEMA)
+    replaced = before.join(incoming.select("txn_id"), "txn_id", "left_semi")
+    affected = replaced.select("customer_id").union(incoming.select("customer_id")).where("customer_id is not null").distinct()
+    affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
+    versions = state.write(batch_id, "sale_versions", ops.latest_versions(before.unionByName(incoming)), PURCHASES_SCHEMA)
     affected.count()
-    versions.replace(state.join(touched, "txn_id", "left_anti").unionByName(combined), buckets)
-    return combined, affected
-
+    incoming.unpersist()
+    return versions, affected
 
-def affected_versions(versions: BucketedTable, affected: DataFrame) -> DataFrame:
-    """Every stored latest version of the affected customers (read, not rewritten)."""
-    return versions.read().join(affected, "customer_id", "left_semi")
 
-
-def upsert_clean_rows(tables: TableStore, raw: DataFrame, settings: Settings) -> None:
+def upsert_clean_rows(state: BatchTables, batch_id: int, raw: DataFrame, settings: Settings) -> None:
     """Fold deliveries into the clean table and the quarantine."""
-    versions = sale_versions(tables, settings)
-    combined, affected = merge_versions(versions, raw)
-    rows = ops.enrich(ops.accepted(affected_versions(versions, affected), settings.rules), settings.adjustment)
-    recomputed = purchase_sequence(rows.persist(StorageLevel.MEMORY_AND_DISK), settings.sequence).select(*ops.CLEAN_COLUMNS)
-    clean = clean_rows_table(tables, settings)
-    customer_buckets = clean.buckets_of(affected, "customer_id")
-    kept = clean.read(customer_buckets).join(affected, "customer_id", "left_anti")
-    clean.replace(kept.select(*CLEAN_SCHEMA.fieldNames()).unionByName(recomputed.select(*CLEAN_SCHEMA.fieldNames())), customer_buckets)
-    quarantine = quarantine_table(tables, settings)
-    sale_buckets = quarantine.buckets_of(combined)
-    still = quarantine.read(sale_buckets).join(combined.select("txn_id"), "txn_id", "left_anti")
-    quarantine.replace(still.unionByName(ops.rejected(combined, settings.rules)), sale_buckets)
-
-
-def upsert_features(tables: TableStore, raw: DataFrame, settings: Settings) -> None:
+    versions, affected = merge_versions(state, batch_id, raw)
+    rows = ops.enrich(ops.accepted(versions.join(affected, "customer_id", "left_semi"), settings.rules), settings.adjustment)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    recomputed = purchase_sequence(rows, settings.sequence).select(*ops.CLEAN_COLUMNS)
+    kept = state.read("clean_purchases", CLEAN_SCHEMA).join(affected, "customer_id", "left_anti").select(*ops.CLEAN_COLUMNS)
+    state.write(batch_id, "clean_purchases", kept.unionByName(recomputed), CLEAN_SCHEMA)
+    state.write(batch_id, "purchase_quarantine", ops.rejected(versions, settings.rules), QUARANTINE_SCHEMA)
+    state.finish(batch_id)
+    rows.unpersist()
+    affected.unpersist()
+
+
+def upsert_features(state: BatchTables, batch_id: int, raw: DataFrame, settings: Settings) -> None:
     """Fold deliveries into the per-customer feature state."""
-    versions = sale_versions(tables, settings)
-    _, affected = merge_versions(versions, raw)
-    rows = ops.enrich(ops.accepted(affected_versions(versions, affected), settings.rules), settings.adjustment)
+    versions, affected = merge_versions(state, batch_id, raw)
+    rows = ops.enrich(ops.accepted(versions.join(affected, "customer_id", "left_semi"), settings.rules), settings.adjustment)
     recomputed = feat.features_with_moments(rows, settings.dates.as_of).select(*FEATURE_STATE_SCHEMA.fieldNames())
-    state = feature_table(tables, settings)
-    customer_buckets = state.buckets_of(affected, "customer_id")
-    kept = state.read(customer_buckets).join(affected, "customer_id", "left_anti")
-    state.replace(kept.unionByName(recomputed), customer_buckets)
+    kept = state.read("customer_feature_state", FEATURE_STATE_SCHEMA).join(affected, "customer_id", "left_anti")
+    state.write(batch_id, "customer_feature_state", kept.unionByName(recomputed), FEATURE_STATE_SCHEMA)
+    state.finish(batch_id)
+    affected.unpersist()
+
+
+def feature_state(state: BatchTables) -> DataFrame:
+    return state.read("customer_feature_state", FEATURE_STATE_SCHEMA)

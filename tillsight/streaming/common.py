@@ -1,8 +1,6 @@
 """Shared pieces of the streaming jobs: sources, checkpoints, batch commits.
 
-Progress lives in each query's checkpoint; tables that a ``foreachBatch``
-sink maintains are committed once per micro-batch id, so a batch replayed
-after a failure finds its commit and is skipped instead of applied twice.
+Progress lives in each query's checkpoint.
 """
 
 from __future__ import annotations
@@ -46,16 +44,3 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-class BatchLedger:
-    """Remembers which micro-batches a ``foreachBatch`` sink has applied."""
-
-    def __init__(self, tables: storage.TableStore):
-        self.tables = tables
-
-    def done(self, batch_id: int) -> bool:
-        return f"batch-{batch_id:012d}" in self.tables.versions("_applied")
-
-    def mark(self, batch_id: int) -> None:
-        self.tables._commit("_applied", f"batch-{batch_id:012d}")

@@ -1,13 +1,10 @@
 """Streaming ingest: upsert clean purchases by sale id as the feed arrives.
 
-Each micro-batch is merged into a stored table of latest sale versions,
-bucketed by sale id. Customers touched by the batch — the customer of each
-new version and of the version it replaces — have their clean rows
-recomputed, so a late or corrected sale renumbers that customer's later
-purchases; only their customer buckets are rewritten. Rejected versions go
-to the quarantine. Batches are recorded by id once applied, and applying
-one again gives the same state, so a stop at any point resumes with no
-lost or doubled rows.
+Each micro-batch is merged into the latest versions of all sales. Customers touched by
+it have their clean rows computed again, so a late or corrected sale renumbers that
+customer's later purchases. Rejected versions go to the quarantine. A micro-batch starts
+from what the last finished one left, so a stop at any point resumes with no lost or
+doubled rows.
 """
 
 from __future__ import annotations
@@ -16,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import DEFAULT, Settings
 from tillsight.operators import purchases as ops
-from tillsight.plans.ingest import PURCHASE_INGEST_SQL
+from tillsight.plans.ingest import CLEAN_SCHEMA, PURCHASE_INGEST_SQL
 from tillsight.plans import upserts
 from tillsight.sources import storage
-from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
+from tillsight.sources.batches import BatchTables
+from tillsight.streaming.common import job_root, read_stream, run_to_end
 
 
 def purchase_stream_ingest(
@@ -32,18 +30,15 @@ def purchase_stream_ingest(
 ) -> DataFrame:
     """Stream the purchase feed into the clean and quarantine tables; return the clean table."""
     root = job_dir or job_root(spark, "purchase_stream_ingest", output_dir, data_dir)
-    tables = storage.TableStore(spark, f"{root}/tables")
-    ledger = BatchLedger(tables)
+    state = BatchTables(storage.TableStore(spark, f"{root}/tables"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        upserts.upsert_clean_rows(tables, batch, settings)
-        ledger.mark(batch_id)
+        if not state.done(batch_id):
+            upserts.upsert_clean_rows(state, batch_id, batch, settings)
 
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    return upserts.clean_rows_table(tables, settings).read().select(*ops.CLEAN_COLUMNS)
+    return state.read("clean_purchases", CLEAN_SCHEMA).select(*ops.CLEAN_COLUMNS)
 
 
 # DuckDB statement of the final clean table: the same rows as the batch ingest.

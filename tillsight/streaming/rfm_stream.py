@@ -1,11 +1,9 @@
 """Per-customer RFM state maintained from the purchase stream.
 
-Each micro-batch is folded into the stored latest sale versions; only the
-customers it touches get their features recomputed (a re-delivered sale
-replaces its earlier version, a version that turns invalid removes the
-sale), and only their buckets of the state are rewritten. The state lives
-next to the query's checkpoint and batches are recorded by id, so a
-restart resumes without recounting.
+Each micro-batch is folded into the latest versions of all sales; only the customers it
+touches get their features computed again (a re-delivered sale replaces its earlier
+version, a version that turns invalid removes the sale). A micro-batch starts from what
+the last finished one left, so a restart resumes without recounting.
 """
 
 from __future__ import annotations
@@ -16,7 +14,8 @@ from tillsight.config import DEFAULT, Settings
 from tillsight.plans.features import CUSTOMER_FEATURES_SQL
 from tillsight.plans import upserts
 from tillsight.sources import storage
-from tillsight.streaming.common import BatchLedger, job_root, read_stream, run_to_end
+from tillsight.sources.batches import BatchTables
+from tillsight.streaming.common import job_root, read_stream, run_to_end
 
 STATE_COLUMNS = ("customer_id", "monetary", "frequency", "recency", "customer_lifetime", "avg_purchase_interval")
 
@@ -31,18 +30,15 @@ def streaming_rfm_state(
 ) -> DataFrame:
     """Consume the feed and return each customer's features as of the as-of date."""
     root = job_dir or job_root(spark, "streaming_rfm_state", output_dir, data_dir)
-    tables = storage.TableStore(spark, f"{root}/tables")
-    ledger = BatchLedger(tables)
+    state = BatchTables(storage.TableStore(spark, f"{root}/tables"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        upserts.upsert_features(tables, batch, settings)
-        ledger.mark(batch_id)
+        if not state.done(batch_id):
+            upserts.upsert_features(state, batch_id, batch, settings)
 
     stream = read_stream(spark, data_dir, "purchases", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    return upserts.feature_table(tables, settings).read().select(*STATE_COLUMNS)
+    return upserts.feature_state(state).select(*STATE_COLUMNS)
 
 
 # DuckDB statement of the final state: the batch features' RFM columns.
