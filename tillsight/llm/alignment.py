@@ -130,25 +130,29 @@ class Windows:
         self.known = Known(self._align)
         self.a, self.b = a, b
         self.lengths = a.lengths.tolist(), b.lengths.tolist()
+        self.names = [f",{k}" for k in range(max(len(a.bytes), len(b.bytes)))]
         self.pair_type = "I" if len(a.bytes) * len(b.bytes) <= 1 << 32 else "Q"  # of 4 and 8 bytes
 
     def _align(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """The groups of a window as text, and its linked pairs as codes."""
-        a, b = array("I", window[0]).tolist(), array("I", window[1]).tolist()
+        names, size_b = self.names, len(self.b.bytes)
         length_a, length_b = self.lengths
-        size_b = len(length_b)
+        others = iter(array("I", window[1]))
         groups, pairs = [], []
-        ahead = from_a = from_b = to_b = 0  # ahead: bytes by which the second side is further than the first
-        for to_a, k in enumerate(a, 1):
+        left = right = ""
+        ahead = other = 0  # ahead: bytes by which the second side is further than the first
+        for k in array("I", window[0]):
+            left += names[k]
             ahead -= length_a[k]
             while ahead < 0:
-                ahead += length_b[b[to_b]]
-                to_b += 1
+                other = next(others)
+                right += names[other]
+                ahead += length_b[other]
             if not ahead:
-                groups.append(f"{str(a[from_a:to_a])[1:-1]}|{str(b[from_b:to_b])[1:-1]}")
-                pairs.append(k * size_b + b[to_b - 1])
-                from_a, from_b = to_a, to_b
-        return ";".join(groups).replace(" ", ""), array(self.pair_type, pairs).tobytes()
+                groups.append(f"{left[1:]}|{right[1:]}")
+                pairs.append(k * size_b + other)
+                left = right = ""
+        return ";".join(groups), array(self.pair_type, pairs).tobytes()
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
         """Groups and pairs of a whole text, from those of its windows."""
