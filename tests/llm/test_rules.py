@@ -73,6 +73,21 @@ def test_rates_meet_their_targets(spark):
     assert abs(a / (a + b) - 0.8) < 0.02 and rated.agg(F.min("rate")).first()[0] >= 0
 
 
+def test_the_mix_recognises_unlabelled_text(spark):
+    """Toxic texts share a few words that stand for abuse; half of all texts have no label. The input has odd columns."""
+    rng = random.Random(8)
+    text = lambda k: " ".join(rng.choices(GOOD, k=40) + (["abuse1", "abuse2"] if k % 4 == 1 else ["$$$", "!!!"] * 9 if k % 4 == 2 else []))
+    rows = [("x", k, text(k), k) for k in range(400)] + [("x", None, None, 0), ("x", 400, "", 0), ("x", 3, text(3), 3)]
+    docs = spark.createDataFrame(rows, "copies string, doc_id long, text string, _copies long")
+    labels = spark.createDataFrame([(k, int(k % 4 != 2), int(k % 4 == 1)) for k in range(200)], "doc_id long, quality int, toxic int")
+    kept = mixing.apply_mix(docs, labels)
+    ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
+    share = lambda kinds: sum(k % 4 in kinds for k in ids if 200 <= k < 400) / (50 * len(kinds))
+    assert kept.columns == docs.columns and share([0, 3]) > 0.95 and share([1]) < 0.3 and share([2]) < 0.3
+    assert mixing.apply_mix(docs, labels.limit(0)).count() == docs.count()
+    assert mixing.apply_mix(docs.limit(0), labels).count() == 0
+
+
 def test_url_parts_and_rules(spark):
     cases = {
         "HTTP://A.Example.ORG/es/x?y": ("a.example.org", "/es/x", "example.org/es/", "block"),

@@ -26,8 +26,9 @@ TARGETS = {"clean": 0.98, "low": 0.01, "toxic": 0.01}
 FEATURES = 1 << 16
 TRAINING_DOCUMENTS = 10_000
 MOST_COPIES = 1.0
-MAX_STEPS = 40
-TOLERANCE = 1e-3
+MAX_STEPS = 400
+STORED_STEPS = 10  # after so many, rates are stored, so that later steps don't repeat the earlier ones
+TOLERANCE = 1e-4  # of a domain's tokens, by which a step still changes the mix
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -43,6 +44,9 @@ def _with_words(docs: DataFrame) -> DataFrame:
 def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str]) -> PipelineModel:
     """Logistic regression on hashed words, fitted to TRAINING_DOCUMENTS labelled documents at the most.
 
+    Features aren't standardized: that gives the rarest words the largest weights, which
+    fits the training documents and fails on others.
+
     An empty text of each domain is added, so that every domain is known and an
     empty table gives equal probabilities.
     """
@@ -51,7 +55,7 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str]) -> Pipeli
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", place.cast("double").alias("label"))
     none = docs.sparkSession.range(len(names)).select(F.lit("").alias("text"), F.col("id").cast("double").alias("label"))
     vectors = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_features")
-    regression = LogisticRegression(featuresCol="_features", family="multinomial", regParam=0.01, maxIter=30)
+    regression = LogisticRegression(featuresCol="_features", family="multinomial", regParam=0.001, maxIter=30, standardization=False)
     return Pipeline(stages=[vectors, regression]).fit(_with_words(known.union(none)))
 
 
@@ -62,16 +66,16 @@ def domain_posteriors(docs: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _rate(steps: list[list[float]], most: float) -> Column:
-    """The rate after the given steps, each a correction per domain."""
+    """The column ``rate`` after the given steps, each a correction per domain."""
     if not steps:
-        return F.lit(1.0)
+        return F.col("rate")
     taken = F.array(*(F.array(*map(F.lit, step)) for step in steps))
 
     def project(rate: Column, step: Column) -> Column:
         change = sum(F.get("posterior", F.lit(k)) * F.get(step, F.lit(k)) for k in range(len(steps[0])))
         return F.greatest(F.lit(0.0), F.least(F.lit(most), rate + change))
 
-    return F.aggregate(taken, F.lit(1.0), project)
+    return F.aggregate(taken, F.col("rate"), project)
 
 
 def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], most: float = MOST_COPIES) -> DataFrame:
@@ -83,6 +87,7 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], most: float =
     weights = list(targets.values())
     sums = lambda rate: [F.sum(rate * F.col("n_tokens") * F.get("posterior", F.lit(k))) for k in range(len(weights))]
     now = [value or 0.0 for value in posteriors.agg(*sums(F.lit(1.0))).first()]
+    rated = posteriors.withColumn("rate", F.lit(1.0))
     anchor = weights.index(max(weights))
     wanted = [w * now[anchor] / weights[anchor] for w in weights]
     steps: list[list[float]] = []
@@ -90,10 +95,12 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], most: float =
     for _ in range(MAX_STEPS):
         step = [(want - value) / total if total else 0.0 for want, value, total in zip(wanted, have, now)]
         steps.append(step)
-        before, have = have, [value or 0.0 for value in posteriors.agg(*sums(_rate(steps, most))).first()]
+        before, have = have, [value or 0.0 for value in rated.agg(*sums(_rate(steps, most))).first()]
         if all(abs(a - b) <= TOLERANCE * total for a, b, total in zip(before, have, now)):
             break
-    return posteriors.withColumn("rate", _rate(steps, most))
+        if len(steps) == STORED_STEPS:
+            rated, steps = cut_lineage(rated.withColumn("rate", _rate(steps, most))), []
+    return rated.withColumn("rate", _rate(steps, most))
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] | None = None) -> DataFrame:
@@ -101,20 +108,24 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
 
     ``copies`` rounds the rate up or down by a hash of the doc_id, so that the mean
     is the rate. Null and empty texts have no tokens and the posterior of an empty
-    text; repeated rows get equal rates.
+    text; repeated rows get equal rates. If a domain has no labelled document, as with
+    an empty labels table, the mix can't be judged and every rate is 1.
     """
     targets = targets or TARGETS
-    model = fit_domains(docs, label_domains(labels), list(targets))
-    rated = fit_rates(cut_lineage(domain_posteriors(docs, model)), targets)
+    domains = label_domains(labels)
+    labelled = {row.domain for row in domains.select("domain").distinct().collect()}
+    posteriors = cut_lineage(domain_posteriors(docs, fit_domains(docs, domains, list(targets))))
+    rated = fit_rates(posteriors, targets) if set(targets) <= labelled else posteriors.withColumn("rate", F.lit(1.0))
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def apply_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] | None = None) -> DataFrame:
     """The documents of the mix, each as often as it has copies, with all their columns."""
-    copies = mix_documents(docs, labels, targets).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"]).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = mix_documents(docs, labels, targets).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))
+    mixed = rows.join(copies, F.col("row.doc_id").eqNullSafe(copies["doc_id"]))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
