@@ -62,8 +62,8 @@ def least_overlap(size_a: int, size_b: int, percent: int) -> int:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """Bitmap with two to four bits per shingle."""
-    width = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    """Bitmap with one to two bits per shingle."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[shingles & np.uint64(width - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -264,8 +264,9 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     docs = id_and_text(docs)
     ship_package(docs.sparkSession)
     table = cut_lineage(set_table(docs, percent))
-    sets = cut_lineage(table.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("starts").alias("starts")))
-    placed = sets.select("key", F.explode("starts").alias("start")).repartition("start")  # dealt out once for both uses
+    by_key = table.where("key is not null").groupBy("key")
+    sets = cut_lineage(by_key.agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")))
+    placed = by_key.agg(F.first("starts").alias("starts")).select("key", F.explode("starts").alias("start")).repartition("start")  # dealt out once for both uses
     several = placed.groupBy("start").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("start")
     shared = cut_lineage(placed.join(several, "start"))
     links = similar_pairs(docs, plausible_pairs(central_pairs(shared), sets, percent), sets, percent)
