@@ -126,7 +126,7 @@ def test_hot_day_split_keeps_numbering(spark):
     rows = [_raw(i, "CUST-00000", d + dt.timedelta(days=i % 3), units=1, price="20") for i in range(1, 400)]
     rows += [_raw(1000 + i, f"CUST-{i:05d}", d, units=1, price="20") for i in range(1, 20)]
     raw = _rows(spark, rows)
-    tiny = Settings(sequence=SequenceSplit(max_rows_per_group=7, max_splits=64))
+    tiny = Settings(sequence=SequenceSplit(max_rows_per_group=7))
     split = ingest.clean_purchases(raw, tiny).select("txn_id", "purchase_number", "days_since_last_purchase")
     plain = ingest.clean_purchases(raw, DEFAULT).select("txn_id", "purchase_number", "days_since_last_purchase")
     assert sorted(split.collect()) == sorted(plain.collect())

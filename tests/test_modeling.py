@@ -40,6 +40,20 @@ def test_silhouette_small_case(spark):
     assert used == 5 and scores[0] == pytest.approx(0.522987, abs=1e-6)
 
 
+def test_silhouettes_across_groups_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(sil, "GROUP_POINTS", 60)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=(300, 2)), np.zeros((20, 2))])  # with repeated points
+    two, three = rng.integers(0, 2, len(x)), np.where(x[:, 0] > 0, 0, 2)
+    three[7] = 1  # alone in its cluster
+    four = np.where(x[:, 1] > 0, 0, 3)  # two clusters are empty
+    rows = [(str(i), float(a), float(b), int(two[i]), int(three[i]), int(four[i])) for i, (a, b) in enumerate(x)]
+    points = sil.prepare(spark.createDataFrame(rows, "id string, a double, b double, l2 int, l3 int, l4 int"), ["a", "b"], ["l2", "l3", "l4"], "id")
+    scores, n = sil.exact_silhouettes(points, 2, [2, 3, 4])
+    assert n == len(x)
+    assert scores == pytest.approx([brute_silhouette(x, y) for y in (two, three, four)], abs=1e-6)
+
+
 def test_kmeans_small_case_costs(spark):
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate([0, 1, 4, 6, 20])], "id string, v double")
     points = kmeans.prepare_points(df, ["v"], "id")

@@ -27,9 +27,7 @@ def test_bin_label_small_cases(spark):
         assert got == labels
 
 
-def test_dense_positions_large_path_is_gapless(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 10)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
+def test_positions_and_order_statistics_across_partitions(spark):
     df = spark.range(0, 5000).select(F.format_string("K%07d", (F.col("id") * 7919) % 5000).alias("k"))
     placed = ranking.dense_positions(df.repartition(7), ["k"], "pos")
     rows = placed.orderBy("k").collect()
@@ -88,7 +86,7 @@ def test_star_schema_consistency(spark, small_dir):
     assert counts["Transactions"] == kept and counts["Customer_Segments"] == len(dim)
 
 
-def test_many_edges_match_single_column_edges(spark, monkeypatch):
+def test_many_edges_match_single_column_edges(spark):
     df = spark.range(0, 2000).select(
         ((F.col("id") * 13) % 97).alias("a"), ((F.col("id") * 7919) % 1999).cast("double").alias("b")
     )
@@ -97,5 +95,6 @@ def test_many_edges_match_single_column_edges(spark, monkeypatch):
     assert many["b"] == ranking.exact_quantile_edges(df, "b")
     expected = np.quantile(np.array([(i * 7919) % 1999 for i in range(2000)], dtype=float), ranking.DECILES)
     assert many["b"] == pytest.approx(expected.tolist())
-    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 10)
-    assert ranking.exact_quantile_edges_many(df, ["a", "b"]) == many
+    nothing = df.withColumn("c", F.lit(None).cast("double"))
+    assert ranking.exact_quantile_edges_many(nothing, ["a", "c"]) == {"a": many["a"], "c": None}
+    assert ranking.exact_quantile_edges(nothing.limit(0), "a") is None

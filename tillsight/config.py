@@ -70,7 +70,6 @@ class SequenceSplit:
     """
 
     max_rows_per_group: int = 2_000_000
-    max_splits: int = 4096
     broadcast_max_rows: int = 200_000
 
 

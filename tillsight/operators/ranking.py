@@ -6,33 +6,35 @@ range-partitions by the ordering key, numbers rows inside each sorted
 partition, and adds each partition's running offset: only one count per
 partition reaches the driver. The partitioned copy is checkpointed first,
 so the counts and the numbered rows come from identical partitions.
+
+Order statistics narrow value ranges in the same way. The counts of distinct
+values are range-partitioned, the totals of the ranges tell which of them
+hold the wanted positions, and only these are then added up value by value.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.sources.storage import cut_lineage
 
 _LOCAL_BITS = 33
-SMALL_TABLE_ROWS = 100_000
-# Tables up to this many rows are numbered by one ordered window in a single task.
-SINGLE_TASK_ROWS = 1_000_000
 
 
-def dense_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
+def _partitions(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dense_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add a 0-based gapless position in ``order``; ``order`` must be unique per row."""
     spark = df.sparkSession
-    rows = df.count()
-    if rows <= SINGLE_TASK_ROWS:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = cut_lineage(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+        df.repartitionByRange(_partitions(spark), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
     )
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("n")).collect())
@@ -68,87 +70,66 @@ def _interpolate(a: float, b: float, t: float) -> float:
     return a + (b - a) * t if t < 0.5 else b - (b - a) * (1 - t)
 
 
-def order_statistics(df: DataFrame, column: str, positions: set[int]) -> dict[int, float]:
-    """Values at the given 0-based positions of ``column`` sorted ascending.
+def _value_ranges(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(_c, v, n, _range): how often each column has each value, in ranges that ascend with the value."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("v")) for c in columns]))
+    counts = df.select(cells.alias("_e")).select("_e.*").where(F.col("v").isNotNull()).groupBy("_c", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange(_partitions(df.sparkSession), "_c", "v")
+    return cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
 
-    When the column has few distinct values their counts are collected
-    (bounded by the check); otherwise the column is globally positioned.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    distinct = hist.count()
-    wanted = sorted(positions)
-    if distinct <= SMALL_TABLE_ROWS:
-        out, seen, i = {}, 0, 0
-        for row in hist.orderBy("v").collect():
-            seen += row["n"]
-            while i < len(wanted) and wanted[i] < seen:
-                out[wanted[i]] = row["v"]
-                i += 1
+
+def _range_totals(ranges: DataFrame) -> dict[str, list[tuple[int, int]]]:
+    """(range, values in it) of each column, in order."""
+    out: dict[str, list[tuple[int, int]]] = {}
+    for row in sorted(ranges.groupBy("_c", "_range").agg(F.sum("n").alias("n")).collect()):
+        out.setdefault(row["_c"], []).append((row["_range"], row["n"]))
+    return out
+
+
+def _values_at(ranges: DataFrame, totals: dict[str, list[tuple[int, int]]], wanted: dict[str, set[int]]) -> dict[str, dict[int, float]]:
+    """Values of each column at its wanted 0-based positions."""
+    holding = []
+    for column, parts in totals.items():
+        start = 0
+        for part, n in parts:
+            inside = [p for p in wanted[column] if start <= p < start + n]
+            if inside:
+                holding.append((column, part, start, inside))
+            start += n
+    out: dict[str, dict[int, float]] = {column: {} for column in totals}
+    if not holding:
         return out
-    tagged = values.withColumn("_tie", F.monotonically_increasing_id())
-    placed = dense_positions(tagged, ["v", "_tie"], "_pos")
-    return {r["_pos"]: r["v"] for r in placed.where(F.col("_pos").isin(wanted)).collect()}
+    picks = ranges.sparkSession.createDataFrame(holding, "_c string, _range int, _start long, _wanted array<long>")
+    up_to = F.col("_start") + F.sum("n").over(Window.partitionBy("_c", "_range").orderBy("v"))
+    added = ranges.join(F.broadcast(picks), ["_c", "_range"]).withColumn("_end", up_to)
+    here = F.filter("_wanted", lambda p: (p < F.col("_end")) & (p >= F.col("_end") - F.col("n")))
+    for row in added.select("_c", "v", F.explode(here).alias("_p")).collect():
+        out[row["_c"]][row["_p"]] = row["v"]
+    return out
 
 
-DECILES = [i / 10 for i in range(11)]
+def order_statistics(df: DataFrame, column: str, positions: set[int]) -> dict[int, float]:
+    """Values at the given 0-based positions of ``column`` sorted ascending."""
+    ranges = _value_ranges(df, [column])
+    return _values_at(ranges, _range_totals(ranges), {column: positions}).get(column, {})
 
 
-def exact_quantile_edges(df: DataFrame, column: str, probs: list[float] = DECILES) -> list[float] | None:
-    """Exact quantiles with linear interpolation; None for an empty column."""
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return None
-    plan = quantile_positions(n, probs)
-    stats = order_statistics(df, column, {p for lo, hi, _ in plan for p in (lo, hi)})
-    return [_interpolate(stats[lo], stats[hi], t) for lo, hi, t in plan]
+DECILES = [i / 10 for i in range(11)]
 
 
 def exact_quantile_edges_many(df: DataFrame, columns: list[str], probs: list[float] = DECILES) -> dict[str, list[float] | None]:
-    """Exact interpolated quantiles of several columns with few jobs.
+    """Exact quantiles of several columns with linear interpolation; None for an empty column."""
+    ranges = _value_ranges(df, columns)
+    totals = _range_totals(ranges)
+    plans = {c: quantile_positions(sum(n for _, n in parts), probs) for c, parts in totals.items()}
+    values = _values_at(ranges, totals, {c: {p for lo, hi, _ in plan for p in (lo, hi)} for c, plan in plans.items()})
+    edges = {c: [_interpolate(values[c][lo], values[c][hi], t) for lo, hi, t in plan] for c, plan in plans.items()}
+    return {c: edges.get(c) for c in columns}
 
-    One pass builds a (column, value) histogram. Columns with few distinct
-    values (the check bounds what is collected) get their order statistics
-    from the histogram on the driver; the others are globally positioned.
-    """
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("v")) for c in columns])
-    ).alias("_e")
-    hist = (
-        df.select(cells)
-        .select("_e.*")
-        .where(F.col("v").isNotNull())
-        .groupBy("_c", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .persist()
-    )
-    sizes = {r["_c"]: (r["distinct"], r["total"]) for r in hist.groupBy("_c").agg(
-        F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).collect()}
-    small = [c for c in columns if c in sizes and sizes[c][0] <= SMALL_TABLE_ROWS]
-    by_column: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
-    if small:
-        for row in hist.where(F.col("_c").isin(small)).collect():
-            by_column[row["_c"]].append((row["v"], row["n"]))
-    hist.unpersist()
-    out: dict[str, list[float] | None] = {}
-    for c in columns:
-        if c not in sizes:
-            out[c] = None
-            continue
-        n = int(sizes[c][1])
-        plan = quantile_positions(n, probs)
-        wanted = sorted({p for lo, hi, _ in plan for p in (lo, hi)})
-        if c in by_column:
-            stats, seen, i = {}, 0, 0
-            for value, count in sorted(by_column[c]):
-                seen += count
-                while i < len(wanted) and wanted[i] < seen:
-                    stats[wanted[i]] = value
-                    i += 1
-        else:
-            stats = order_statistics(df, c, set(wanted))
-        out[c] = [_interpolate(stats[lo], stats[hi], t) for lo, hi, t in plan]
-    return out
+
+def exact_quantile_edges(df: DataFrame, column: str, probs: list[float] = DECILES) -> list[float] | None:
+    """Exact quantiles of one column."""
+    return exact_quantile_edges_many(df, [column], probs)[column]
 
 
 def approx_quantile_edges(df: DataFrame, column: str, probs: list[float] = DECILES, accuracy: int = 10_000) -> list[float] | None:
