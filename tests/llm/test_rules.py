@@ -110,6 +110,16 @@ def test_url_verdicts_on_held_out_hosts(spark):
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in urls.judge_urls(pages, known).collect())
 
 
+def test_url_character_runs_of_short_odd_and_long_addresses(spark):
+    cases = ["http://a", None, "http://ü😀.de/é", "http://a.de/" + "xyz/" * 50_000]
+    rows = urls.with_grams(urls.with_parts(spark.createDataFrame([(k, u) for k, u in enumerate(cases)], "page_id long, url string"))).orderBy("page_id").collect()
+    for row in rows:
+        address = f"^{row.host}{row.path}$"
+        assert row.grams == [address[i : i + n] for n in urls.GRAMS for i in range(max(len(address) - n + 1, 1))]
+    empty = spark.createDataFrame([], "page_id long, url string")
+    assert urls.judge_urls(empty, spark.createDataFrame([], "url string, blocked int")).collect() == []
+
+
 def test_licences_in_other_spellings(spark):
     texts = ["Copyright (c) 2020 A. Person\n" + MIT.upper().replace("SUBLICENSE", "SUB-LICENSE"), "text\nReleased under the MIT Licence!", None, "", MIT + " and more words"]
     found = licences.find_licences(frame(spark, texts)).collect()

@@ -56,17 +56,22 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
 
 def with_grams(pages: DataFrame) -> DataFrame:
     """Adds ``grams``, the character sequences of host and path; ``^`` and ``$`` mark the ends."""
-    address = F.concat(F.lit("^"), "host", "path", F.lit("$"))
-    runs = [F.transform(F.sequence(F.lit(1), F.greatest(F.length("_address") - (n - 1), F.lit(1))), lambda i, n=n: F.substring("_address", i, F.lit(n))) for n in GRAMS]
-    return pages.withColumn("_address", address).withColumn("grams", F.concat(*runs)).drop("_address")
+    characters = F.split(F.concat(F.lit("^"), "host", "path", F.lit("$")), "")
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("_characters") - n, F.lit(0)))
+        return F.transform(starts, lambda i: F.concat_ws("", *[F.get("_characters", i + k) for k in range(n)]))
+
+    return pages.withColumn("_characters", characters).withColumn("grams", F.concat(*map(runs, GRAMS))).drop("_characters")
 
 
 def fit_urls(labelled: DataFrame) -> PipelineModel:
-    """Fit to (url, blocked) rows, TRAINING_ROWS at the most; blocked is 1 or 0, other rows don't count.
+    """Fit to (url, blocked) rows, at most TRAINING_ROWS of them by the hash of their URL; blocked is 1 or 0, other rows don't count.
 
     An address without host and path is added as allowed, so an empty table allows every URL.
     """
-    rows = labelled.select("url", F.col("blocked").cast("double").alias("label")).where("label in (0, 1)").limit(TRAINING_ROWS)
+    rows = labelled.select("url", F.col("blocked").cast("double").alias("label")).where("label in (0, 1)")
+    rows = rows.orderBy(F.xxhash64("url"), "url", "label").limit(TRAINING_ROWS)
     no_address = labelled.sparkSession.range(1).select(F.lit(None).cast("string"), F.lit(0.0))
     known = with_grams(with_parts(rows.union(no_address)))
     vectors = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
@@ -76,8 +81,8 @@ def fit_urls(labelled: DataFrame) -> PipelineModel:
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages``.
 
-    Null and malformed URLs are judged as
-    an empty host and path; repeated rows are judged alike.
+    Null and malformed URLs are judged as an empty host and path; repeated rows are
+    judged alike. URLs of any length are read whole, in time that grows with their length.
     """
     judged = fit_urls(labelled).transform(with_grams(with_parts(pages.select("page_id", "url"))))
     learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
