@@ -190,3 +190,14 @@ def test_requests_are_scored_with_the_trained_model(spark, small_dir, tmp_path):
             continue
         away = {c: float(np.sum(((np.array(values, float) - center) / stds) ** 2)) for c, center in centers.items()}
         assert away[row["cluster"]] <= min(away.values()) + 1e-9
+
+
+def test_two_groups_of_points_measure_each_distance_once_for_both():
+    rng = np.random.default_rng(3)
+    q, x = rng.normal(size=(300, 5)), rng.normal(size=(700, 5))
+    clusters = lambda n: np.sort(rng.integers(0, 3, n))[:, None]
+    q_labels, x_labels = clusters(len(q)), clusters(len(x))
+    q_member, x_member = (np.eye(3)[labels[:, 0]] for labels in (q_labels, x_labels))
+    of_q, of_x = sil.cluster_sums(q, x, sil.label_blocks(q_labels, q_member, sil.BLOCK_ROWS), sil.label_blocks(x_labels, x_member, sil.BLOCK_COLUMNS), True)
+    d = np.sqrt(((q[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    assert of_q == pytest.approx(d @ x_member) and of_x == pytest.approx(d.T @ q_member)
