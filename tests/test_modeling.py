@@ -201,3 +201,9 @@ def test_two_groups_of_points_measure_each_distance_once_for_both():
     of_q, of_x = sil.cluster_sums(q, x, sil.label_blocks(q_labels, q_member, sil.BLOCK_ROWS), sil.label_blocks(x_labels, x_member, sil.BLOCK_COLUMNS), True)
     d = np.sqrt(((q[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     assert of_q == pytest.approx(d @ x_member) and of_x == pytest.approx(d.T @ q_member)
+
+
+def test_a_point_between_two_centers_counts_once():
+    x = np.array([[0.0, 1.0, 2.0, 5.0]])
+    member, least = kmeans.nearest_members(kmeans.squared_distances(x, np.array([[0.0], [2.0], [2.0]])))
+    assert member.tolist() == [[1, 1, 0, 0], [0, 0, 1, 1], [0, 0, 0, 0]] and least.tolist() == [0, 1, 0, 9]
