@@ -207,3 +207,8 @@ def test_a_point_between_two_centers_counts_once():
     x = np.array([[0.0, 1.0, 2.0, 5.0]])
     member, least = kmeans.nearest_members(kmeans.squared_distances(x, np.array([[0.0], [2.0], [2.0]])))
     assert member.tolist() == [[1, 1, 0, 0], [0, 0, 1, 1], [0, 0, 0, 0]] and least.tolist() == [0, 1, 0, 9]
+
+
+def test_of_equal_costs_the_first_restart_is_kept():
+    runs = [kmeans.Run(r, 2, r, cost=cost, counts=np.array([1, 1])) for r, cost in enumerate([13773.810779658435, 13773.810779658434, 13774.0])]
+    assert kmeans.FitResult(runs).best(2).restart == 0
