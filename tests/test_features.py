@@ -95,3 +95,13 @@ def test_incremental_merge_equals_full_build(spark, odd_dir):
     full = jobs.clean_features(spark, odd_dir, DEFAULT)
     cols = list(feat.FEATURE_COLUMNS)
     assert spark_rows(merged, cols) == spark_rows(full, cols)
+
+
+def test_features_come_from_one_read_of_the_purchases(spark):
+    day = lambda d: dt.date(2024, 5, d)
+    sales = [("a", day(1), 2), ("a", day(1), 3), ("a", day(5), 1), ("a", day(7), 1), ("b", day(2), 4), (None, day(3), 9)]
+    rows = spark.createDataFrame(sales, "customer_id string, purchase_date date, total_spend int")
+    found = feat.features_with_moments(rows, day(31))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    columns = ["customer_id", "monetary", "frequency", "recency", "customer_lifetime", "avg_purchase_interval", "gap_squares"]
+    assert spark_rows(found, columns) == [("a", 7, 4, 24, 6, 2.0, 20), ("b", 4, 1, 29, 0, 0.0, 0)]

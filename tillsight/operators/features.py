@@ -1,10 +1,9 @@
 """Per-customer recency, frequency and monetary (RFM) features.
 
-One partially aggregated ``groupBy(customer)`` gives every feature: with
-whole-day dates the gaps between consecutive purchases telescope, so their
-mean is ``customer_lifetime / (frequency - 1)`` and no row-level window is
-needed. The spread of gaps across all customers is computed from a
-(customer, day) table whose size per customer is bounded by the date range.
+One (customer, day) table gives every feature, and its size per customer is
+bounded by the date range. With whole-day dates the gaps between consecutive
+purchases telescope, so their mean is ``customer_lifetime / (frequency - 1)``.
+The spread of gaps across all customers comes from the days' squared gaps.
 """
 
 from __future__ import annotations
@@ -41,31 +40,29 @@ def derived_features(grouped: DataFrame, as_of: dt.date | F.Column) -> DataFrame
     )
 
 
-def rfm_aggregate(clean: DataFrame, group: list[str] | None = None) -> DataFrame:
-    keys = group or ["customer_id"]
-    return clean.groupBy(*keys).agg(
-        F.sum("total_spend").cast("decimal(38,2)").alias("monetary"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.min("purchase_date").alias("first_date"),
-        F.max("purchase_date").alias("last_date"),
-    )
-
-
-def customer_gap_squares(clean: DataFrame) -> DataFrame:
-    """Per customer, the sum of squared gaps between consecutive purchase days.
+def purchase_totals(clean: DataFrame) -> DataFrame:
+    """Per customer: spend, purchases, first and last date, and the sum of squared gaps between purchase days.
 
-    Same-day repeats add zero gaps, so only the (customer, day) table is
-    needed; its size per customer is bounded by the date range. Together
-    with ``frequency - 1`` (the gap count) and ``customer_lifetime`` (the
-    gap sum, by telescoping) this gives every gap moment.
+    The purchases are read once and collapse to one row per (customer, day), whose
+    number per customer is bounded by the date range. Same-day repeats add zero gaps.
+    Together with ``frequency - 1`` (the gap count) and ``customer_lifetime`` (the gap
+    sum, by telescoping) the squares give every gap moment.
     """
-    days = clean.groupBy("customer_id", "purchase_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = clean.where("customer_id is not null").groupBy("customer_id", "purchase_date").agg(
+        F.sum("total_spend").alias("_spend"), F.count(F.lit(1)).alias("_n")
+    )
     prev = F.lag("purchase_date").over(Window.partitionBy("customer_id").orderBy("purchase_date"))
     gap = F.datediff(F.col("purchase_date"), F.col("_prev")).cast("long")
     return (
         days.withColumn("_prev", prev)
         .groupBy("customer_id")
-        .agg(F.coalesce(F.sum(gap * gap), F.lit(0)).cast("long").alias("gap_squares"))
+        .agg(
+            F.sum("_spend").cast("decimal(38,2)").alias("monetary"),
+            F.sum("_n").alias("frequency"),
+            F.min("purchase_date").alias("first_date"),
+            F.max("purchase_date").alias("last_date"),
+            F.coalesce(F.sum(gap * gap), F.lit(0)).cast("long").alias("gap_squares"),
+        )
     )
 
 
@@ -89,7 +86,7 @@ def sample_std(count: int, s1: int, s2: int) -> float:
 
 def features_with_moments(clean: DataFrame, as_of: dt.date) -> DataFrame:
     """Customer features plus ``gap_squares``, without the global spread."""
-    return derived_features(rfm_aggregate(clean), as_of).join(customer_gap_squares(clean), "customer_id")
+    return derived_features(purchase_totals(clean), as_of)
 
 
 def with_gap_spread(features: DataFrame) -> DataFrame:

@@ -55,10 +55,9 @@ def standardized(features: DataFrame, scaling: Scaling) -> DataFrame:
 
 
 def scaled(features: DataFrame) -> tuple[DataFrame, Scaling]:
-    """z-scores of a feature table, kept for the passes that follow, and their scaling."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    """z-scores of a feature table and their scaling. The table is read several times, so the caller keeps it persisted."""
     scaling = scaling_of(features)
-    return standardized(features, scaling).persist(StorageLevel.MEMORY_AND_DISK), scaling
+    return standardized(features, scaling), scaling
 
 
 def scaled_customers(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Scaling]:
