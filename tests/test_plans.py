@@ -55,6 +55,21 @@ def test_dedupe_is_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_sales_are_dealt_out_before_they_are_sorted(spark, small_dir):
+    plan = _plan(ops.latest_versions(read_purchases(spark, small_dir)))
+    below_shuffle = plan.split("REPARTITION_BY_COL", 1)[1].split("Window [", 1)[0]
+    assert "Scan" in below_shuffle and "Sort" not in below_shuffle
+
+
+def test_sales_with_many_deliveries_keep_their_latest_version(spark):
+    copies = [(1, "A", k % 7, f"file-{k % 3}") for k in range(40)] + [(k, None, 1, "file-1") for k in range(2, 30)] + [(5, "B", 1, "file-1")]
+    deliveries = spark.createDataFrame(copies, "txn_id long, customer_id string, ingested_at int, batch_file string")
+    raw = deliveries.select("*", *[F.lit(1).alias(c) for c in ops.RAW_COLUMNS if c not in deliveries.columns]).repartition(5)
+    expected = sorted([(1, "A", 6, "file-2"), (5, "B", 1, "file-1")] + [(k, None, 1, "file-1") for k in range(2, 30) if k != 5])
+    for many in (0, 1, 10, 1000):
+        assert sorted(tuple(r) for r in ops.latest_versions(raw, many).select(*deliveries.columns).collect()) == expected
+
+
 def test_arrival_filter_reaches_the_scan(spark, small_dir):
     raw = read_purchases(spark, small_dir).where(F.col("ingested_at") < F.lit("2024-07-01").cast("timestamp_ntz"))
     plan = _plan(raw.select("txn_id"))
