@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from itertools import combinations
 
 import xxhash
@@ -127,6 +128,22 @@ def test_edit_distance():
     for _ in range(500):
         a, b = (bytes(rng.choice(b"abc") for _ in range(rng.randrange(30))) for _ in range(2))
         assert lines.edit_distance(a, b) == plain(a, b)
+        assert (lines.edit_distance(a, b, 9) <= 9) == (plain(a, b) <= 9)
+
+
+def test_shared_bands_against_brute_force(spark, monkeypatch):
+    rng = random.Random(8)
+    keys = {k: [rng.randrange(1 << 32) >> 26 << 26 for _ in range(lines.BANDS)] for k in range(-40, 40)}
+    rows = [(k, struct.pack(f"={lines.BANDS}I", *bands)) for k, bands in keys.items()] + [(3, None)]
+    want = set()
+    for band in range(lines.BANDS):
+        for key, bands in keys.items():
+            like = [k for k, other in keys.items() if other[band] == bands[band]]
+            want |= {(bands[band], key, min(like))} if len(like) > 1 else set()
+    table = spark.createDataFrame(rows, "key long, bands binary").repartition(3)
+    for piece_lines in (7, lines.PIECE_LINES):  # several ranges of each band, and one
+        monkeypatch.setattr(lines, "PIECE_LINES", piece_lines)
+        assert {(r.value, r.key, r.least) for r in lines.shared_bands(table).collect()} == want
 
 
 def test_similar_lines_stay_once(spark):
