@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import struct
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tillsight.llm import lines, near_duplicates, passages
+from tillsight.llm.bitfields import FIELD_BITS
 from tillsight.llm.components import connected_components
 
 SCHEMA = "spans string, doc_id long, text string, component_id string"
@@ -111,6 +115,16 @@ def test_rows_of_one_document_keep_their_own_words(spark):
         assert sorted((r.doc_id, r.text) for r in got) == want
 
 
+def test_reading_windows_needs_little_memory_beside_the_text():
+    texts = pa.array([" ".join(f"w{k * n % 9973}" for k in range(40_000)) for n in range(1, 21)])
+    tracemalloc.start()
+    found = passages._runs(np.arange(20), texts, np.zeros(FIELD_BITS // 64, np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found is None  # no anchor is marked as shared
+    assert peak < 20 * texts.nbytes
+
+
 def test_passages_of_an_empty_table(spark):
     assert passages.remove_repeats(frame(spark, ["a"]).limit(0)).count() == 0
 

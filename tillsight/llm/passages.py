@@ -7,10 +7,11 @@ their first sources follow each other too; such runs compact into spans, and the
 source coordinates prove that a span repeats its source word for word.
 
 To find repeated edges without shuffling one row per word, windows travel in runs
-that share an anchor, the three-word sequence with the smallest hash in each. Equal
-windows have equal anchors, and most anchors occur in one document only, so nearly
-all runs are dropped at once. Windows repeated inside a task's own slice of the
-corpus are settled there, so a passage in very many documents sends few rows.
+that share an anchor, the five-word sequence with the smallest hash in each. Equal
+windows have equal anchors, and most anchors occur in one document only, so anchors
+are counted first and most runs never leave the task that reads them. Windows repeated
+inside a task's own slice of the corpus are settled there, so a passage in very many
+documents sends few rows.
 
 Rows that share a doc_id are one document. A position counts words from a start that
 depends on the row's text, so different rows have positions of their own.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tillsight.llm.bitfields import bit_field, marked
 from tillsight.llm.corpus import id_and_text, read_corpus
-from tillsight.llm.wordhash import mix, slices, split_words, window_hashes
+from tillsight.llm.wordhash import SLICE_BYTES, mix, slices, split_words, window_hashes
 from tillsight.sources.shipping import ship_package
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 3
-SLICE_BYTES = 16 << 20
+ANCHOR_WORDS = 5
 WINDOW_BYTES = 6  # of a window's hash, beside the eight of its anchor
 
 
@@ -44,29 +46,60 @@ def _row_start(text: bytes) -> int:
     return (xxhash.xxh3_64_intdigest(text) >> 33) << 32
 
 
-def _runs(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch | None:
-    """Runs (anchor, doc_id, at, windows) of one slice, if it has windows; spans already known to repeat have no windows."""
+class Windows(NamedTuple):
+    """Windows that lie inside one of several texts: their text, first word in it, hash and anchor."""
+
+    owner: np.ndarray
+    place: np.ndarray
+    hashes: np.ndarray
+    anchors: np.ndarray
+
+
+def _windows(texts: pa.Array) -> Windows:
     words = split_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
     count = max(0, len(owner) - WINDOW_WORDS + 1)
-    hashes = window_hashes(words.hashes, WINDOW_WORDS)
     inside = np.flatnonzero(owner[:count] == owner[WINDOW_WORDS - 1 :][:count])
-    row_starts = np.fromiter((_row_start(text.as_py()) for text in texts.cast(pa.large_binary())), np.int64, len(texts))
-    places = inside - words.first[owner[inside]] + row_starts[owner[inside]]
-    ids, hashes = doc_ids[owner[inside]], hashes[inside]
+    owner = owner[inside]
     if not len(inside):
-        return None
+        return Windows(owner, inside, *np.empty((2, 0), np.uint64))
     candidates = sliding_window_view(window_hashes(words.hashes, ANCHOR_WORDS), WINDOW_WORDS - ANCHOR_WORDS + 1)
-    anchors = candidates.min(axis=1)[inside]
+    return Windows(owner, inside - words.first[owner], window_hashes(words.hashes, WINDOW_WORDS)[inside], candidates.min(axis=1)[inside])
+
+
+def _anchors(texts: pa.Array) -> pa.RecordBatch:
+    """(anchor, texts): the anchors of one slice and how many of its texts have each."""
+    found = _windows(texts)
+    starts = np.flatnonzero(np.r_[True, (np.diff(found.owner) != 0) | (found.anchors[1:] != found.anchors[:-1])][: len(found.owner)])
+    owner, anchors = found.owner[starts], found.anchors[starts]
+    order = np.lexsort((owner, anchors))
+    owner, anchors = owner[order], anchors[order]
+    new = np.r_[True, (np.diff(owner) != 0) | (anchors[1:] != anchors[:-1])][: len(owner)]
+    anchors, times = np.unique(anchors[new], return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(times, pa.int64())], ["anchor", "texts"])
+
+
+def _runs(doc_ids: np.ndarray, texts: pa.Array, shared: np.ndarray) -> pa.RecordBatch | None:
+    """Runs (anchor, doc_id, at, windows) of one slice, if it has windows whose anchor is marked as shared.
+
+    Spans already known to repeat have no windows.
+    """
+    found = _windows(texts)
+    wanted = np.flatnonzero(marked(shared, found.anchors))
+    if not len(wanted):
+        return None
+    owner, place, hashes, anchors = (column[wanted] for column in found)
+    row_starts = np.fromiter((_row_start(text.as_py()) for text in texts.cast(pa.large_binary())), np.int64, len(texts))
+    places, ids = place + row_starts[owner], doc_ids[owner]
     order = np.lexsort((places, ids, hashes))
     opens = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
     first_id = ids[order][opens][np.cumsum(opens) - 1]
-    known = np.zeros(len(inside), bool)
+    known = np.zeros(len(wanted), bool)
     known[order] = ids[order] > first_id
     anchors = np.where(known, np.uint64(0), anchors)
-    begins = np.r_[True, (np.diff(inside) != 1) | (np.diff(owner[inside]) != 0) | (np.diff(known.astype(np.int8)) != 0) | (anchors[1:] != anchors[:-1])]
+    begins = np.r_[True, (np.diff(place) != 1) | (np.diff(owner) != 0) | (np.diff(known.astype(np.int8)) != 0) | (anchors[1:] != anchors[:-1])]
     starts = np.flatnonzero(begins)
-    offsets = np.r_[starts, len(inside)].astype(np.int32)
+    offsets = np.r_[starts, len(wanted)].astype(np.int32)
     spread = mix(starts.astype(np.uint64) ^ hashes[starts])  # settled spans need no common task
     packed = hashes.view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES].tobytes()
     unsettled = pa.array(~known[starts]).buffers()[1]
@@ -88,16 +121,25 @@ def repeated_spans(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     null where the repeat was settled inside one slice of the corpus.
     """
     ship_package(docs.sparkSession)
+    docs = id_and_text(docs).where("doc_id is not null")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch.column("text"), slice_bytes):
+                yield _anchors(texts)
+
+    several = docs.mapInArrow(count, "anchor long, texts long").groupBy("anchor").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    shared_anchors = docs.sparkSession.sparkContext.broadcast(bit_field(several, "anchor"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for start, texts in slices(batch.column("text"), slice_bytes):
-                runs = _runs(ids[start : start + len(texts)], texts)
+                runs = _runs(ids[start : start + len(texts)], texts, shared_anchors.value)
                 if runs is not None:
                     yield runs
 
-    runs = id_and_text(docs).where("doc_id is not null").mapInArrow(run, "anchor long, doc_id long, at long, length int, windows binary")
+    runs = docs.mapInArrow(run, "anchor long, doc_id long, at long, length int, windows binary")
     same_anchor = W.partitionBy("anchor")
     shared = (
         runs.withColumns({"least": F.min("doc_id").over(same_anchor), "most": F.max("doc_id").over(same_anchor)})
