@@ -74,5 +74,12 @@ def test_large_trees_are_walked_in_cells(spark, monkeypatch):
     assert {(a, b) for a, b in combinations(sorted(keys), 2) if similar(keys[a], keys[b])} <= found
 
 
+def test_documents_that_only_share_a_passage_meet_in_no_tree(spark):
+    words = lambda kind: " ".join(f"{kind}{k}" for k in range(100))
+    docs = spark.createDataFrame([(k, f"{words(own)} {words('s')}") for k, own in enumerate("abc")], "doc_id long, text string")
+    starts = [start for row in set_joins.set_table(docs.coalesce(1), 85).collect() for start in row.starts]
+    assert len(starts) == len(set(starts)) > 0
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert set_joins.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -9,14 +9,15 @@ shingle by shingle.
 One tree over a whole corpus would have full bitmaps near its root, so there is a
 forest: one tree for the sets that share a shingle at the start of their order. Similar
 sets always meet in one, as too few shingles would be left to overlap in otherwise.
-Shingles that very many documents have come last in that order, so a common passage
-makes no tree. Before the walk, each set is compared with the most central set it
+Shingles found in one document only come first in that order and those that very many
+have come last, so documents that only share a passage seldom meet in a tree. Before the walk, each set is compared with the most central set it
 meets, which settles groups of near copies; a pair of nodes within one group ends too.
 Trees with very many sets are walked in cells of bounded size.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.bitfields import bit_field, marked
+from tillsight.llm.bitfields import bit_field, bit_fields, marked
 from tillsight.llm.components import connected_components
 from tillsight.llm.corpus import id_and_text, read_corpus
 from tillsight.llm.wordhash import slices, split_words, window_hashes
@@ -37,7 +38,7 @@ from tillsight.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
-COMMON_TIMES = 100  # shingles that tasks meet more often come last; changes the work, not the result
+COMMON_TIMES = 100  # shingles that tasks meet more often come last; the order changes the work, not the result
 CHILDREN = 8
 CELL_SETS = 2048
 
@@ -131,8 +132,8 @@ def walk(root: Node, percent: int) -> Iterator[tuple[int, int]]:
             yield min(a.key, b.key), max(a.key, b.key)
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Field of the shingles that occur often, by what repeats within slices of the corpus."""
+def repeated_shingles(docs: DataFrame) -> list[np.ndarray]:
+    """Fields of the shingles that occur again and of those that occur often, by what repeats within parts of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,12 +142,12 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found[again].view(np.int64)), pa.array(times[again])], ["shingle", "times"])
 
     counts = docs.mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    return bit_field(counts.where(F.col("times") > COMMON_TIMES), "shingle")
+    return bit_fields(counts, "shingle", F.lit(True), F.col("times") > COMMON_TIMES)
 
 
 def set_table(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, key, size, bitmap, starts) per row; starts are the shingles of which similar sets share one."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_shingles(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +157,7 @@ def set_table(docs: DataFrame, percent: int) -> DataFrame:
                 keys.append(set_key(shingles) if size else None)
                 sizes.append(size)
                 bitmaps.append(signature(shingles) if size else None)
-                order = np.argsort(marked(common.value, shingles), kind="stable")
+                order = np.argsort(sum(marked(field, shingles).astype(np.int8) for field in repeated.value), kind="stable")
                 starts.append(shingles[order[: size + 1 - -(-percent * size // 100)]].view(np.int64) if size else [])
             kinds = {"key": pa.int64(), "size": pa.int64(), "bitmap": pa.binary(), "starts": pa.list_(pa.int64())}
             columns = [pa.array(column, kind) for column, kind in zip((keys, sizes, bitmaps, starts), kinds.values())]
@@ -180,7 +181,8 @@ def plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def similar_pairs(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar, compared shingle by shingle.
 
-    The shingles are read again from one document of each set, found by the bit of its id and key.
+    The text of one document of each set, found by the bit of its id and key, travels
+    compressed, as it is several times smaller than its shingles.
     """
     pairs = cut_lineage(pairs)
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -190,26 +192,29 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: i
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, bytes] = {}
-            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
+            for doc_id, text, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("text"), shingle_sets(batch.column("text"))):
                 key = set_key(shingles)
                 if marked(wanted.value, np.array([key ^ (doc_id or 0)]).view(np.uint64))[0]:
-                    found[key] = shingles.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "shingles"])
+                    found[key] = zlib.compress(text.as_buffer(), 1)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "packed"])
+
+    def unpacked(column: pa.Array) -> Iterator[np.ndarray]:
+        for text in column:
+            yield from shingle_sets(pa.array([zlib.decompress(text.as_buffer())]).cast(pa.string()))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            for a, b in zip(unpacked(batch.column("packed_a")), unpacked(batch.column("packed_b"))):
                 small, large = sorted((a, b), key=len)
                 at = np.searchsorted(large, small)
                 overlap = int((large[np.minimum(at, len(large) - 1)] == small).sum())
                 similar.append(overlap >= least_overlap(len(a), len(b), percent))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    read_again = cut_lineage(docs.mapInArrow(read, "key long, shingles binary"))
-    left, right = read_again.toDF("a", "shingles_a"), read_again.toDF("b", "shingles_b")
-    return cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long").distinct())
+    read_again = cut_lineage(docs.mapInArrow(read, "key long, packed binary"))
+    left, right = read_again.toDF("a", "packed_a"), read_again.toDF("b", "packed_b")
+    return cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "packed_a", "packed_b").mapInArrow(verify, "a long, b long").distinct())
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
