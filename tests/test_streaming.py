@@ -6,7 +6,9 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tillsight.operators import purchases as ops
@@ -129,3 +131,12 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monke
     cols = list(ops.CLEAN_COLUMNS)
     assert spark_rows(again, cols) == spark_rows(ingest.load_clean(spark, str(tmp_path)), cols)
     assert sorted((r["txn_id"], r["customer_id"]) for r in again.collect()) == [(1, "a"), (2, "b"), (3, "b"), (4, "a")]
+
+
+def test_day_counts_are_computed_in_several_tasks(spark, tmp_path):
+    def task(batches):
+        yield from (pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()]}) for _ in batches)
+
+    tables = TableStore(spark, str(tmp_path))
+    monitor_stream._snapshot_writer(tables, "day_counts")(spark.range(0, 4, 1, 4).mapInArrow(task, "task long"), 0)
+    assert sorted(r.task for r in tables.read("day_counts").collect()) == [0, 1, 2, 3]

@@ -20,7 +20,7 @@ from tillsight.streaming.common import job_root, read_stream, run_to_end
 
 def _snapshot_writer(tables: storage.TableStore, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write(name, batch.coalesce(1))
+        tables.write(name, batch.repartition(1))  # moves one row per day; coalesce would count them all in one task
 
     return write
 
